@@ -66,3 +66,65 @@ def candles_1week(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candles_1month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar-month candles."""
     return grain_candles(spark, tables_dir, "1month")
+
+
+def candles_event_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute candles with open and close by event time, as the batch minute load defines them."""
+    from candlewright.operators.candles import event_order_minute_candles
+
+    return event_order_minute_candles(ticks(spark, tables_dir, TICK_CANDLE_INPUT))
+
+
+def ticks_with_candle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tick with the event-ordered candle of its minute, one row per tick."""
+    from candlewright.operators.candles import ticks_with_candle as attach
+
+    return attach(ticks(spark, tables_dir, TICK_CANDLE_INPUT))
+
+
+def hopping_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """10-minute candles starting every minute, first and last by arrival."""
+    from candlewright.operators.candles import hopping_candles as hop
+
+    return hop(ticks(spark, tables_dir, TICK_CANDLE_INPUT), 10, 1)
+
+
+def candles_all_grains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill all eleven candle tables from one read of the ticks.
+
+    Minute candles are computed once, with the arrival keys of their first
+    and last priced tick, and persisted; each coarser grain rolls up from the
+    finest grain that tiles it.  Each grain is written to its own table and
+    the union of the tables is returned.
+    """
+    import os
+
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+
+    from candlewright.grains import GRAINS, ROLLUP_SOURCE
+    from candlewright.operators.candles import rollup
+    from candlewright.schemas import CANDLE_COLUMNS
+    from candlewright.session import run_dir
+    from candlewright.sources import tables
+
+    root = run_dir(spark, "candles_all_grains")
+    built: dict[str, DataFrame] = {
+        "1minute": candles(ticks(spark, tables_dir, TICK_CANDLE_INPUT), "1minute", keep_keys=True)
+    }
+    sources_used = set(ROLLUP_SOURCE.values())
+    persisted = []
+    for name in GRAINS:
+        if name not in built:
+            built[name] = rollup(built[ROLLUP_SOURCE[name]], name)
+        if name in sources_used:
+            built[name] = built[name].persist(StorageLevel.MEMORY_AND_DISK)
+            persisted.append(built[name])
+        tables.write_candle_table(built[name], tables.candle_table_path(root, name), "overwrite")
+    for df in persisted:
+        df.unpersist()
+    out = None
+    for name in GRAINS:
+        df = tables.read_candle_table(spark, tables.candle_table_path(root, name), name)
+        out = df if out is None else out.unionByName(df)
+    return out.select("grain", *CANDLE_COLUMNS)
