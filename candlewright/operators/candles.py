@@ -57,13 +57,15 @@ def candles(
     order: str = "arrival",
     keep_keys: bool = False,
     streaming: bool = False,
+    keep_arrival: bool = False,
 ) -> DataFrame:
     """Candles per (source, symbol, window) of grain ``g``.
 
     ``keep_keys`` adds ``open_key``/``close_key``, the packed arrival keys of
     the ticks that gave open and close, so coarser grains can be rolled up
     from these candles (:func:`rollup`).  ``streaming`` groups by
-    ``window()`` so a watermark can finalize windows.
+    ``window()`` so a watermark can finalize windows.  ``keep_arrival`` adds
+    ``_emitted``, the newest broker time among the candle's ticks.
     """
     g = _as_grain(g)
     if order == "arrival":
@@ -83,6 +85,8 @@ def candles(
     ]
     if keep_keys:
         aggs += [F.min(key).alias("open_key"), F.max(key).alias("close_key")]
+    if keep_arrival:
+        aggs.append(F.max("_timestamp").alias("_emitted"))
     if streaming and g.kind != "month":
         out = ticks.groupBy("source", "symbol", _stream_window(g).alias("w")).agg(*aggs)
         out = out.select(F.col("w.start").alias("window_start_ts"), F.col("w.end").alias("window_end_ts"), "*")
@@ -92,7 +96,7 @@ def candles(
             .agg(*aggs)
             .withColumn("window_end_ts", window_end(F.col("window_start_ts"), g))
         )
-    extra = ["open_key", "close_key"] if keep_keys else []
+    extra = (["open_key", "close_key"] if keep_keys else []) + (["_emitted"] if keep_arrival else [])
     return out.select(*CANDLE_COLUMNS, *extra)
 
 

@@ -609,3 +609,37 @@ MINUTE_CANDLE_LOAD_SQL = TICKS_CTE + ", " + MINUTE_BARS_SQL + """
 SELECT b.* FROM bars b ANTI JOIN touched w ON w.source = b.source AND w.symbol = b.symbol AND w.m = b.date_time
 UNION ALL SELECT * FROM rebuilt
 """
+
+# Final results of the streaming jobs when the topic is read through.
+LIVE_CANDLES_STREAM_SQL = TICKS_CTE + "\n UNION ALL ".join(
+    f"SELECT '{g}' AS grain, * FROM ({candles_sql(g)})" for g in ["1minute", "10minute", "1hour", "1day"]
+)
+
+STREAM_FINAL_CANDLES_SQL = TICKS_CTE + ", c AS (" + "\n UNION ALL ".join(
+    f"SELECT '{g}' AS grain, * FROM ({candles_sql(g)})" for g in ["1minute", "10minute", "1hour", "1day"]
+) + """)
+SELECT c.* FROM c WHERE window_end_ts <= (SELECT max(date_time) FROM ticks) - INTERVAL '24 hours'
+"""
+
+STREAM_CANDLES_1MONTH_SQL = CANDLES_1MONTH_SQL
+STREAM_REPLAY_CANDLES_SQL = CANDLES_1HOUR_SQL
+
+FOLLOW_CANDLES_STREAM_SQL = CANDLE_DECODE_SQL + f"""
+SELECT {CANDLE_ROW_SQL}, strftime(window_start_ts, '%H:%M') AS start_label, strftime(window_end_ts, '%H:%M') AS end_label
+FROM changelog
+"""
+
+CANDLE_TABLE_REFRESH_STREAM_SQL = LATEST_CTE + """
+, st AS (
+    SELECT timezone('UTC', window_start_ts) AS window_start_ts, timezone('UTC', window_end_ts) AS window_end_ts,
+           source, symbol, open, high, low, close, volume, grain
+    FROM stored_candles WHERE grain IN ('1minute', '10minute', '1hour', '1day')
+), lv AS (
+    SELECT window_start_ts, window_end_ts, source, symbol, open, high, low, close, volume, grain
+    FROM latest WHERE grain IN ('1minute', '10minute', '1hour', '1day')
+)
+SELECT * FROM st ANTI JOIN lv USING (grain, source, symbol, window_start_ts)
+UNION ALL SELECT * FROM lv
+"""
+
+RAW_TICK_ARCHIVE_STREAM_SQL = RAW_TICK_ARCHIVE_SQL

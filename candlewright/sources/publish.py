@@ -64,8 +64,11 @@ def candle_payload() -> F.Column:
     )
 
 
-def candle_messages(candles: DataFrame, grain: str | None = None) -> DataFrame:
-    """One keyed changelog message per candle, on topic ``bars_<grain>``."""
+def candle_messages(candles: DataFrame, grain: str | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One keyed changelog message per candle, on topic ``bars_<grain>``.
+
+    ``carry`` names extra columns to pass through next to the message.
+    """
     g = F.lit(grain) if grain is not None else F.col("grain")
     return candles.select(
         F.concat(F.lit(CANDLE_TOPIC_PREFIX), g).alias("topic"),
@@ -74,6 +77,7 @@ def candle_messages(candles: DataFrame, grain: str | None = None) -> DataFrame:
         "source",
         "symbol",
         "window_start_ts",
+        *carry,
     )
 
 
