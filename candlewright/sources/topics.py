@@ -35,6 +35,7 @@ def scan_topic(
     path: str | None = None,
     *,
     kafka_options: dict[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Bounded scan of a topic's retained messages, with their envelope.
 
@@ -42,13 +43,29 @@ def scan_topic(
     settings, ...) the broker is read through Spark's Kafka source, from the
     earliest to the latest offsets.  Otherwise ``path`` is a Parquet copy of
     the topic.
+
+    Decoding JSON is the expensive step, so it must run in parallel.  When the
+    scan yields fewer splits than ``min_partitions`` (default: the session's
+    parallelism) -- a small copy stored as one row group, say -- the raw
+    messages are first spread round-robin, as the Kafka source's
+    ``minPartitions`` does.  A large input already has enough splits and is
+    not shuffled.
     """
+    want = min_partitions or spark.sparkContext.defaultParallelism
     if kafka_options is not None:
-        opts = {"startingOffsets": "earliest", "endingOffsets": "latest", **kafka_options}
+        opts = {
+            "startingOffsets": "earliest",
+            "endingOffsets": "latest",
+            "minPartitions": str(want),
+            **kafka_options,
+        }
         return spark.read.format("kafka").options(**opts).load().select(*MESSAGE_SCHEMA.fieldNames())
     if path is None:
         raise ValueError("scan_topic needs a path or kafka_options")
-    return spark.read.parquet(path).select(*MESSAGE_SCHEMA.fieldNames())
+    df = spark.read.parquet(path).select(*MESSAGE_SCHEMA.fieldNames())
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df
 
 
 def _payload(value: Column, schema) -> Column:
