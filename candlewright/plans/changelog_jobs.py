@@ -194,3 +194,26 @@ def stored_vs_ticks_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = ["ROLLUP_SOURCE", "upsert"]
+
+
+def scheduled_candle_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored tables after replaying every five-minute merge over the changelog's history.
+
+    Runs start at the first 5-minute boundary at or after the earliest
+    changelog message and end at the first one at or after the latest; each
+    run merges what was visible then, from the cutoff of the table as it
+    stood.  See :mod:`candlewright.operators.schedule` for how the runs are
+    replayed without one job per run.
+    """
+    from candlewright.operators.schedule import replay_grain, run_bounds
+    from candlewright.plans.common import candle_messages
+
+    first_us, last_run = run_bounds(candle_messages(spark, tables_dir))
+    st = stored(spark, tables_dir)
+    log = changelog(spark, tables_dir, grains=list(CHANGELOG_GRAINS))
+    out = None
+    for g in CHANGELOG_GRAINS:
+        df = replay_grain(st.where(F.col("grain") == g), log.where(F.col("grain") == g), g, first_us, last_run)
+        df = df.withColumn("grain", F.lit(g))
+        out = df if out is None else out.unionByName(df)
+    return out.select(*STORED_TABLE_COLUMNS)
