@@ -125,16 +125,3 @@ def candle_diff(
     )
     return j.withColumn("status", status).where(F.col("status").isNotNull())
 
-
-__all__ = [
-    "INVARIANT_RULES",
-    "candle_diff",
-    "candle_direction",
-    "filter_series",
-    "filter_time_range",
-    "invariant_violations",
-    "latest_versions",
-    "live_series",
-    "preview",
-    "stored_series",
-]

@@ -97,10 +97,7 @@ def candles_all_grains(spark: SparkSession, tables_dir: str) -> DataFrame:
     finest grain that tiles it.  Each grain is written to its own table and
     the union of the tables is returned.
     """
-    import os
-
     from pyspark import StorageLevel
-    from pyspark.sql import functions as F
 
     from candlewright.grains import GRAINS, ROLLUP_SOURCE
     from candlewright.operators.candles import rollup

@@ -8,11 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewright.grains import CHANGELOG_GRAINS, ROLLUP_SOURCE
+from candlewright.grains import CHANGELOG_GRAINS
 from candlewright.operators import series
 from candlewright.operators.candles import TICK_CANDLE_INPUT, candles, rollup
 from candlewright.operators.changelog import rank_versions, latest_versions, version_stats
-from candlewright.operators.merge import lookback, low_water_marks, newest_updates, upsert
+from candlewright.operators.merge import lookback, low_water_marks, newest_updates
 from candlewright.plans.common import changelog, table, ticks
 from candlewright.schemas import CANDLE_COLUMNS, DECODED_CANDLE_COLUMNS
 from candlewright.session import run_dir
@@ -97,7 +97,7 @@ def merge_grain(spark: SparkSession, root: str, grain: str, log: DataFrame, stag
     if tables.table_exists(spark, path):
         target = tables.read_candle_table(spark, path, grain)
     else:
-        target = spark.createDataFrame([], tables._schema(CANDLE_COLUMNS)).withColumn("grain", F.lit(grain))
+        target = spark.createDataFrame([], tables.schema_for(CANDLE_COLUMNS)).withColumn("grain", F.lit(grain))
     marks = low_water_marks(spark, target, [grain])
     kept = lookback(log.where(F.col("grain") == grain), marks, keep_all_when_empty=True)
     tables.upsert_candle_table(spark, path, newest_updates(kept), staging)
@@ -112,7 +112,7 @@ def candle_changelog_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "candle_changelog_merge")
     _load_grain_tables(spark, stored(spark, tables_dir), root)
     log = changelog(spark, tables_dir, grains=list(CHANGELOG_GRAINS))
-    for i, g in enumerate(CHANGELOG_GRAINS):
+    for g in CHANGELOG_GRAINS:
         merge_grain(spark, root, g, log, os.path.join(root, "_staging", f"{g}"))
     return _read_grain_tables(spark, root)
 
@@ -193,8 +193,6 @@ def stored_vs_ticks_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-__all__ = ["ROLLUP_SOURCE", "upsert"]
-
 
 def scheduled_candle_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored tables after replaying every five-minute merge over the changelog's history.

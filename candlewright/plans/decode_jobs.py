@@ -13,7 +13,7 @@ from candlewright.plans.common import changelog, table, tick_messages, ticks
 from candlewright.session import run_dir
 from candlewright.sources import publish, tables
 from candlewright.sources.topics import quarantine_ticks
-from candlewright.schemas import DECODED_TICK_COLUMNS, TICK_COLUMNS
+from candlewright.schemas import DECODED_TICK_COLUMNS
 
 
 def tick_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,5 +132,3 @@ def table_setup(spark: SparkSession, tables_dir: str, namespace: str | None = No
         out = out.unionByName(c)
     return out
 
-
-__all__ = ["TICK_COLUMNS"]

@@ -52,7 +52,8 @@ _EXTRA_FIELDS = {
 }
 
 
-def _schema(columns: list[str]) -> T.StructType:
+def schema_for(columns: list[str]) -> T.StructType:
+    """Spark schema of table columns by name."""
     types = {**_TICK_FIELDS, **_CANDLE_FIELDS, **_EXTRA_FIELDS}
     return T.StructType([T.StructField(c, types[c]) for c in columns])
 
@@ -63,7 +64,7 @@ def _data_then_partitions(columns: list[str], partitions: list[str]) -> list[str
 
 def read_table(spark: SparkSession, path: str, columns: list[str], partitions: list[str]) -> DataFrame:
     """A partitioned table read back with exact partition text and types."""
-    schema = _schema(_data_then_partitions(columns, partitions))
+    schema = schema_for(_data_then_partitions(columns, partitions))
     return spark.read.schema(schema).parquet(path)
 
 
