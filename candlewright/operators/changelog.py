@@ -17,12 +17,28 @@ VERSION_KEY = ["grain", "source", "symbol", "window_start_ts"]
 VERSION_VALUES = ["window_end_ts", "open", "high", "low", "close", "volume"]
 
 
-def rank_versions(changelog: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Numbers each candle's versions 1..n from newest to oldest (``version_rank``)."""
-    w = Window.partitionBy(*(key or VERSION_KEY)).orderBy(
-        F.desc("_timestamp"), F.desc("_offset"), F.desc("_partition")
+def rank_versions(changelog: DataFrame, key: list[str] | None = None, bucket_seconds: int = 60) -> DataFrame:
+    """Numbers each candle's versions 1..n from newest to oldest (``version_rank``).
+
+    A busy candle can have a version per tick, so its versions are not ranked
+    in one task: they are split into emit-time buckets of ``bucket_seconds``,
+    ranked within each bucket, and offset by the number of versions in later
+    buckets (which all rank before them, emit time being the first order key).
+    """
+    key = key or VERSION_KEY
+    order = [F.desc("_timestamp"), F.desc("_offset"), F.desc("_partition")]
+    secs = F.unix_seconds("_timestamp")
+    bucketed = changelog.withColumn("_bucket", secs - F.pmod(secs, F.lit(bucket_seconds)))
+    local = Window.partitionBy(*key, "_bucket").orderBy(*order)
+    ranked = bucketed.withColumn("_local", F.row_number().over(local))
+    sizes = bucketed.groupBy(*key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    later = Window.partitionBy(*key).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_later", F.coalesce(F.sum("_n").over(later), F.lit(0)))
+    return (
+        ranked.join(sizes.select(*key, "_bucket", "_later"), [*key, "_bucket"])
+        .withColumn("version_rank", (F.col("_local") + F.col("_later")).cast("int"))
+        .drop("_bucket", "_local", "_later")
     )
-    return changelog.withColumn("version_rank", F.row_number().over(w))
 
 
 def latest_versions(changelog: DataFrame, key: list[str] | None = None) -> DataFrame:

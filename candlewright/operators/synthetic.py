@@ -31,10 +31,13 @@ def first_mids(ticks: DataFrame) -> DataFrame:
 def derive_quotes(ticks: DataFrame) -> DataFrame:
     """Ask and bid as mid plus and minus half the symbol's spread, to 5 decimals.
 
-    The per-symbol table has one row per instrument; adaptive execution
-    broadcasts it when it is small and falls back to a shuffle join when not.
+    The per-symbol table has one row per instrument.  It is broadcast after
+    its row count is checked, so the ticks of a busy symbol are never shuffled
+    into one task; above the limit the join falls back to a shuffle join.
     """
-    spreads = first_mids(ticks).select("symbol", spread_for(F.col("first_mid")).alias("spread"))
+    from candlewright.operators.sizing import bounded_broadcast
+
+    spreads = bounded_broadcast(first_mids(ticks).select("symbol", spread_for(F.col("first_mid")).alias("spread")))
     half = F.col("spread") / 2
     return ticks.join(spreads, "symbol", "left").select(
         "_partition",
