@@ -181,3 +181,51 @@ def lost_by_mark(valid: DataFrame, loaded: DataFrame, mark: dt.datetime | None)
         "_partition", "_offset", "_timestamp", "source", "symbol", "date_time"
     )
 
+
+
+def minute_bars_diff(bars: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Audit of the minute candle table against candles recomputed from the ticks.
+
+    Ticks that arrived at or before the table's newest arrival time are
+    recomputed into event-ordered minute candles; the table's rows are
+    compacted (:func:`compact_minute_bars`).  One row per minute present on
+    only one side (``bars_only``, ``ticks_only``) or differing in open, high,
+    low, close or volume (``different``; two nulls are equal).  ``partials``
+    counts the distinct partial candles the table holds for the minute, so a
+    split load shows up as 2 or more.
+    """
+    mark = bars.agg(F.max("_kafka_timestamp")).first()[0]
+    if mark is None:
+        seen = ticks.limit(0)
+    else:
+        seen = ticks.where(F.col("_timestamp") <= F.lit(mark))
+    recomputed = event_order_minute_candles(seen)
+    partials = bars.select(*[c for c in bars.columns]).distinct().groupBy("source", "symbol", "date_time").agg(
+        F.count(F.lit(1)).alias("partials")
+    )
+    compacted = compact_minute_bars(bars).join(partials, ["source", "symbol", "date_time"])
+    key = ["source", "symbol", "date_time"]
+    cols = ["open", "high", "low", "close", "volume"]
+    b = compacted.select(*key, *[F.col(c).alias(f"b_{c}") for c in cols], "partials", F.lit(True).alias("_b"))
+    t = recomputed.select(*key, *[F.col(c).alias(f"t_{c}") for c in cols], F.lit(True).alias("_t"))
+    j = b.join(t, key, "full")
+    same = None
+    for c in cols:
+        eq = F.col(f"b_{c}").eqNullSafe(F.col(f"t_{c}"))
+        same = eq if same is None else same & eq
+    status = (
+        F.when(F.col("_t").isNull(), F.lit("bars_only"))
+        .when(F.col("_b").isNull(), F.lit("ticks_only"))
+        .when(~same, F.lit("different"))
+    )
+    return (
+        j.withColumn("status", status)
+        .where(F.col("status").isNotNull())
+        .select(
+            *key,
+            "status",
+            F.col("b_volume").alias("bar_volume"),
+            F.col("t_volume").alias("tick_volume"),
+            F.coalesce("partials", F.lit(0)).cast("bigint").alias("partials"),
+        )
+    )

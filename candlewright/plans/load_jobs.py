@@ -121,3 +121,9 @@ def loaded_tick_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     mark = loaded.agg(F.max("_kafka_timestamp")).first()[0]
     cols = ["source", "symbol", "mid", "number", "date_time", "receive_date_time", "_timestamp", "_partition", "_offset"]
     return loads.lost_by_mark(ticks(spark, tables_dir, cols), loaded, mark)
+
+
+def minute_bars_vs_ticks_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes where the per-tick minute table disagrees with candles recomputed from the ticks."""
+    cols = ["source", "symbol", "mid", "date_time", "_timestamp", "_partition", "_offset"]
+    return loads.minute_bars_diff(table(spark, tables_dir, "minute_bars"), ticks(spark, tables_dir, cols))

@@ -643,3 +643,31 @@ UNION ALL SELECT * FROM lv
 """
 
 RAW_TICK_ARCHIVE_STREAM_SQL = RAW_TICK_ARCHIVE_SQL
+
+# Minute table audit: compacted partial candles against event-ordered candles of the
+# ticks that arrived by the table's newest arrival time.
+MINUTE_BARS_VS_TICKS_DIFF_SQL = TICKS_CTE + ", " + MINUTE_BARS_SQL + """
+, mark AS (SELECT max(_kafka_timestamp) AS mark FROM bars)
+, partials AS (SELECT DISTINCT * FROM bars)
+, compacted AS (
+    SELECT source, symbol, date_time, arg_min(open, _kafka_timestamp) AS open, max(high) AS high, min(low) AS low,
+           arg_max(close, _kafka_timestamp) AS close, sum(volume) AS volume, count(*) AS partials
+    FROM partials GROUP BY ALL
+)
+, rebuilt AS (
+    SELECT source, symbol, date_trunc('minute', date_time) AS date_time,
+           first(mid ORDER BY date_time, _timestamp, _partition, _offset) AS open, max(mid) AS high,
+           min(mid) AS low, last(mid ORDER BY date_time, _timestamp, _partition, _offset) AS close,
+           count(*) AS volume
+    FROM ticks, mark WHERE _timestamp <= mark.mark
+    GROUP BY source, symbol, date_trunc('minute', date_time)
+)
+SELECT coalesce(b.source, t.source) AS source, coalesce(b.symbol, t.symbol) AS symbol,
+       coalesce(b.date_time, t.date_time) AS date_time,
+       CASE WHEN t.source IS NULL THEN 'bars_only' WHEN b.source IS NULL THEN 'ticks_only' ELSE 'different' END
+           AS status,
+       CAST(b.volume AS BIGINT) AS bar_volume, t.volume AS tick_volume, coalesce(b.partials, 0) AS partials
+FROM compacted b FULL JOIN rebuilt t ON b.source = t.source AND b.symbol = t.symbol AND b.date_time = t.date_time
+WHERE b.source IS NULL OR t.source IS NULL OR b.open IS DISTINCT FROM t.open OR b.high IS DISTINCT FROM t.high
+   OR b.low IS DISTINCT FROM t.low OR b.close IS DISTINCT FROM t.close OR b.volume IS DISTINCT FROM t.volume
+"""
