@@ -52,9 +52,11 @@ def after_archive_marks(ticks: DataFrame, marks: DataFrame) -> DataFrame:
     """Ticks after their partition's archive mark (all of a partition without one).
 
     ``marks`` has one row per topic partition, a number fixed by the topic's
-    configuration, so it is broadcast.
+    configuration; it is broadcast after its size is checked.
     """
-    joined = ticks.join(F.broadcast(marks), "_partition", "left")
+    from candlewright.operators.sizing import bounded_broadcast
+
+    joined = ticks.join(bounded_broadcast(marks), "_partition", "left")
     return joined.where(F.col("_mark").isNull() | (F.col("_offset") > F.col("_mark"))).drop("_mark")
 
 
@@ -139,7 +141,10 @@ def reconcile_archive(messages: DataFrame, valid: DataFrame, archive: DataFrame)
         .unionByName(archived.select("_partition"))
         .distinct()
     )
-    flagged = both.join(F.broadcast(maxes), "_partition", "left")
+    from candlewright.operators.sizing import bounded_broadcast
+
+    maxes = bounded_broadcast(maxes)
+    flagged = both.join(maxes, "_partition", "left")
     per_partition = flagged.groupBy("_partition").agg(
         F.sum(
             F.when(
@@ -151,7 +156,7 @@ def reconcile_archive(messages: DataFrame, valid: DataFrame, archive: DataFrame)
         .alias("extra"),
         F.sum(F.coalesce(F.col("copies") - 1, F.lit(0))).cast("bigint").alias("repeated_rows"),
     )
-    out = partitions.join(F.broadcast(maxes), "_partition", "left").join(per_partition, "_partition", "left")
+    out = partitions.join(maxes, "_partition", "left").join(per_partition, "_partition", "left")
     return out.select(
         F.col("_partition").alias("partition"),
         "archived_max_offset",

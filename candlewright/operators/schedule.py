@@ -72,6 +72,7 @@ def prefix_max(points: DataFrame) -> DataFrame:
     days = day.groupBy("_day").agg(F.max("val").alias("_dmax"))
     earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_before", F.max("_dmax").over(earlier)).select("_day", "_before")
+    # One row per calendar day of the schedule: bounded by the calendar, not the data.
     out = day.join(F.broadcast(days), "_day")
     return out.select("y", F.coalesce(F.greatest("_in", "_before"), F.lit(0).cast("bigint")).alias("e"))
 

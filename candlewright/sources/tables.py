@@ -156,7 +156,7 @@ def candle_table_path(root: str, grain: str) -> str:
     return os.path.join(root, f"candles_{grain}")
 
 
-def write_candle_table(candles: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_candle_table(candles: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Candle table partitioned by the UTC day of the window start."""
     rows = candles.select(*CANDLE_COLUMNS).withColumn("window_date", F.to_date("window_start_ts"))
     _write(rows, path, CANDLE_TABLE_PARTITIONS, mode)

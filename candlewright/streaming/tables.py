@@ -130,7 +130,9 @@ def start_archive_query(
     """
     ticks = decode_ticks(messages, dedupe=False).withWatermark("_timestamp", "1 hour")
     ticks = ticks.dropDuplicatesWithinWatermark(["_partition", "_offset"])
-    joined = ticks.join(F.broadcast(marks), "_partition", "left")
+    from candlewright.operators.sizing import bounded_broadcast
+
+    joined = ticks.join(bounded_broadcast(marks), "_partition", "left")
     new = joined.where(F.col("_mark").isNull() | (F.col("_offset") > F.col("_mark"))).drop("_mark")
     rows = tables.raw_tick_table_rows(new)
     return (
