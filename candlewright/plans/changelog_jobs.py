@@ -118,8 +118,13 @@ def candle_changelog_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candle_table_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuilds every grain's table from the whole retained changelog, replacing it."""
+    """Rebuilds every grain's table from the whole retained changelog, replacing it.
+
+    The stored candles are loaded into one table per grain first; each table is
+    then overwritten as a whole by the newest changelog versions.
+    """
     root = run_dir(spark, "candle_table_full_refresh")
+    _load_grain_tables(spark, stored(spark, tables_dir), root)
     log = changelog(spark, tables_dir, grains=list(CHANGELOG_GRAINS))
     for g in CHANGELOG_GRAINS:
         latest = newest_updates(log.where(F.col("grain") == g))

@@ -96,10 +96,17 @@ def minute_candle_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def minute_bar_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Collapse the per-tick minute table to one complete candle per minute; the result replaces it."""
-    path = os.path.join(run_dir(spark, "minute_bar_compaction"), "candle_m1")
-    compacted = loads.compact_minute_bars(table(spark, tables_dir, "minute_bars"))
-    tables.write_minute_bars(compacted, path, "overwrite")
+    """Collapse the per-tick minute table to one complete candle per minute; the result replaces it.
+
+    The per-tick rows are loaded into the minute table first; the compacted
+    rows are staged and then overwrite the table.
+    """
+    root = run_dir(spark, "minute_bar_compaction")
+    path = os.path.join(root, "candle_m1")
+    tables.write_minute_bars(table(spark, tables_dir, "minute_bars"), path, "errorifexists")
+    staged = os.path.join(root, "_staging", "compacted")
+    loads.compact_minute_bars(tables.read_minute_bars(spark, path)).write.parquet(staged)
+    tables.write_minute_bars(spark.read.parquet(staged), path, "overwrite")
     return tables.read_minute_bars(spark, path).drop("event_date")
 
 

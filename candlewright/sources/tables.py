@@ -75,16 +75,32 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _write(df: DataFrame, path: str, partitions: list[str], mode: str) -> None:
+def _write(df: DataFrame, path: str, partitions: list[str], mode: str, *, only_written: bool = False) -> None:
     """Write Hive-partitioned Parquet.
 
     Rows are range-partitioned on the partition columns and then a time
     column first, so each task writes a contiguous run of folders (few files
     per folder) and a busy folder, such as the hot symbol's day, is split over
-    several tasks instead of landing in one.
+    several tasks instead of landing in one.  With ``only_written`` an
+    overwrite replaces only the partitions the rows fall in.
     """
     order = [c for c in ("date_time", "window_start_ts") if c in df.columns][:1]
-    df.repartitionByRange(*partitions, *order).write.mode(mode).partitionBy(*partitions).parquet(path)
+    writer = df.repartitionByRange(*partitions, *order).write.mode(mode).partitionBy(*partitions)
+    if only_written:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def write_partitioned(df: DataFrame, path: str, partitions: list[str], mode: str) -> None:
+    """Write a Hive-partitioned Parquet table.
+
+    Besides Spark's save modes, ``overwrite_touched`` replaces only the
+    partitions that ``df`` has rows in.
+    """
+    if mode == "overwrite_touched":
+        _write(df, path, partitions, "overwrite", only_written=True)
+    else:
+        _write(df, path, partitions, mode)
 
 
 def with_event_date(df: DataFrame, time_col: str = "date_time") -> DataFrame:
@@ -103,7 +119,7 @@ def write_tick_table(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Tick table partitioned by event day, source and symbol."""
     if "event_date" not in rows.columns:
         rows = with_event_date(rows)
-    _write(rows.select(*TICK_TABLE_COLUMNS, "event_date"), path, TICK_TABLE_PARTITIONS, mode)
+    write_partitioned(rows.select(*TICK_TABLE_COLUMNS, "event_date"), path, TICK_TABLE_PARTITIONS, mode)
 
 
 def read_tick_table(spark: SparkSession, path: str) -> DataFrame:
@@ -126,7 +142,7 @@ def write_raw_tick_table(rows: DataFrame, path: str, mode: str = "append") -> No
     """Raw tick table partitioned by event day and symbol."""
     if "event_date" not in rows.columns:
         rows = with_event_date(rows)
-    _write(rows.select(*RAW_TICK_TABLE_COLUMNS, "event_date"), path, RAW_TICK_TABLE_PARTITIONS, mode)
+    write_partitioned(rows.select(*RAW_TICK_TABLE_COLUMNS, "event_date"), path, RAW_TICK_TABLE_PARTITIONS, mode)
 
 
 def read_raw_tick_table(spark: SparkSession, path: str) -> DataFrame:
@@ -140,7 +156,7 @@ def read_raw_tick_table(spark: SparkSession, path: str) -> DataFrame:
 def write_minute_bars(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Minute candle table partitioned by day, source and symbol."""
     rows = with_event_date(rows.select(*MINUTE_BAR_COLUMNS))
-    _write(rows, path, MINUTE_BAR_PARTITIONS, mode)
+    write_partitioned(rows, path, MINUTE_BAR_PARTITIONS, mode)
 
 
 def read_minute_bars(spark: SparkSession, path: str) -> DataFrame:
@@ -159,7 +175,7 @@ def candle_table_path(root: str, grain: str) -> str:
 def write_candle_table(candles: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Candle table partitioned by the UTC day of the window start."""
     rows = candles.select(*CANDLE_COLUMNS).withColumn("window_date", F.to_date("window_start_ts"))
-    _write(rows, path, CANDLE_TABLE_PARTITIONS, mode)
+    write_partitioned(rows, path, CANDLE_TABLE_PARTITIONS, mode)
 
 
 def read_candle_table(spark: SparkSession, path: str, grain: str | None = None) -> DataFrame:
@@ -204,26 +220,7 @@ def upsert_partitions(
         merged = replace(in_touched, updates)
     staged = os.path.join(staging, "merged")
     merged.write.mode("overwrite").parquet(staged)
-    with _dynamic_overwrite(spark):
-        writer(spark.read.parquet(staged), path, "overwrite")
-
-
-class _dynamic_overwrite:
-    """Temporarily switch ``overwrite`` writes to replace only the written partitions."""
-
-    KEY = "spark.sql.sources.partitionOverwriteMode"
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.before = None
-
-    def __enter__(self):
-        self.before = self.spark.conf.get(self.KEY, "static")
-        self.spark.conf.set(self.KEY, "dynamic")
-
-    def __exit__(self, *exc):
-        self.spark.conf.set(self.KEY, self.before)
-        return False
+    writer(spark.read.parquet(staged), path, "overwrite_touched")
 
 
 def upsert_candle_table(spark: SparkSession, path: str, updates: DataFrame, staging: str) -> None:
@@ -234,7 +231,7 @@ def upsert_candle_table(spark: SparkSession, path: str, updates: DataFrame, stag
         return read_table(s, p, CANDLE_COLUMNS + ["window_date"], CANDLE_TABLE_PARTITIONS)
 
     def writer(df, p, mode):
-        _write(df, p, CANDLE_TABLE_PARTITIONS, mode)
+        write_partitioned(df, p, CANDLE_TABLE_PARTITIONS, mode)
 
     upsert_partitions(spark, path, rows, CANDLE_KEY, CANDLE_TABLE_PARTITIONS, staging, reader, writer)
 

@@ -64,7 +64,7 @@ def refresh_batch_writer(spark: SparkSession, root: str, staging_root: str, grai
                 ["window_date"],
                 os.path.join(stage, "ledger"),
                 lambda s, p: s.read.parquet(p).select(*LEDGER_COLUMNS),
-                lambda df, p, mode: df.select(*LEDGER_COLUMNS).write.mode(mode).partitionBy("window_date").parquet(p),
+                lambda df, p, mode: tables.write_partitioned(df.select(*LEDGER_COLUMNS), p, ["window_date"], mode),
             )
 
     return write
