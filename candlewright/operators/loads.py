@@ -100,27 +100,42 @@ def compact_minute_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def archive_daily_candles(archive: DataFrame) -> DataFrame:
-    """Daily candles from the raw archive alone, ordered by event time then position."""
-    g = GRAINS["1day"]
-    rows = archive.select(
-        "source", "symbol", "mid", "date_time", "_kafka_partition", "_kafka_offset"
-    ).distinct()
+def archive_ticks(archive: DataFrame) -> DataFrame:
+    """Archived ticks shaped for candles: one row per topic position, ordered by
+    event time then position (``_order``; null when the price is null)."""
+    rows = archive.select("source", "symbol", "mid", "date_time", "_kafka_partition", "_kafka_offset").distinct()
     key = F.when(
         F.col("mid").isNotNull(), arrival_key(F.col("date_time"), F.col("_kafka_partition"), F.col("_kafka_offset"))
     )
-    return (
-        rows.groupBy("source", "symbol", window_start(F.col("date_time"), g).alias("window_start_ts"))
-        .agg(
-            F.min_by("mid", key).alias("open"),
-            F.max("mid").alias("high"),
-            F.min("mid").alias("low"),
-            F.max_by("mid", key).alias("close"),
-            F.count(F.lit(1)).alias("volume"),
-        )
+    return rows.withColumn("_order", key)
+
+
+def archive_candles(archive: DataFrame, g, *, keep_keys: bool = False) -> DataFrame:
+    """Candles of a grain from the raw archive alone, ordered by event time then position."""
+    from candlewright.grains import grain as grain_of
+
+    g = grain_of(g) if isinstance(g, str) else g
+    aggs = [
+        F.min_by("mid", "_order").alias("open"),
+        F.max("mid").alias("high"),
+        F.min("mid").alias("low"),
+        F.max_by("mid", "_order").alias("close"),
+        F.count(F.lit(1)).alias("volume"),
+    ]
+    if keep_keys:
+        aggs += [F.min("_order").alias("open_key"), F.max("_order").alias("close_key")]
+    out = (
+        archive_ticks(archive)
+        .groupBy("source", "symbol", window_start(F.col("date_time"), g).alias("window_start_ts"))
+        .agg(*aggs)
         .withColumn("window_end_ts", window_end(F.col("window_start_ts"), g))
-        .select(*CANDLE_COLUMNS)
     )
+    return out.select(*CANDLE_COLUMNS, *(["open_key", "close_key"] if keep_keys else []))
+
+
+def archive_daily_candles(archive: DataFrame) -> DataFrame:
+    """Daily candles from the raw archive alone, ordered by event time then position."""
+    return archive_candles(archive, GRAINS["1day"])
 
 
 def reconcile_archive(messages: DataFrame, valid: DataFrame, archive: DataFrame) -> DataFrame:

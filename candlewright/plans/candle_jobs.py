@@ -89,26 +89,21 @@ def hopping_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hop(ticks(spark, tables_dir, TICK_CANDLE_INPUT), 10, 1)
 
 
-def candles_all_grains(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill all eleven candle tables from one read of the ticks.
+def write_all_grains(spark: SparkSession, minute: DataFrame, root: str) -> DataFrame:
+    """Write one candle table per grain from minute candles that carry order keys.
 
-    Minute candles are computed once, with the arrival keys of their first
-    and last priced tick, and persisted; each coarser grain rolls up from the
-    finest grain that tiles it.  Each grain is written to its own table and
-    the union of the tables is returned.
+    Each coarser grain rolls up from the finest grain that tiles it; grains
+    that feed others are persisted while they are needed and released after.
+    Returns the union of the written tables, tagged with their grain.
     """
     from pyspark import StorageLevel
 
     from candlewright.grains import GRAINS, ROLLUP_SOURCE
     from candlewright.operators.candles import rollup
     from candlewright.schemas import CANDLE_COLUMNS
-    from candlewright.session import run_dir
     from candlewright.sources import tables
 
-    root = run_dir(spark, "candles_all_grains")
-    built: dict[str, DataFrame] = {
-        "1minute": candles(ticks(spark, tables_dir, TICK_CANDLE_INPUT), "1minute", keep_keys=True)
-    }
+    built: dict[str, DataFrame] = {"1minute": minute}
     sources_used = set(ROLLUP_SOURCE.values())
     persisted = []
     for name in GRAINS:
@@ -125,3 +120,17 @@ def candles_all_grains(spark: SparkSession, tables_dir: str) -> DataFrame:
         df = tables.read_candle_table(spark, tables.candle_table_path(root, name), name)
         out = df if out is None else out.unionByName(df)
     return out.select("grain", *CANDLE_COLUMNS)
+
+
+def candles_all_grains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill all eleven candle tables from one read of the ticks.
+
+    Minute candles are computed once, with the arrival keys of their first
+    and last priced tick; each coarser grain rolls up from the finest grain
+    that tiles it.  Each grain is written to its own table and the union of
+    the tables is returned.
+    """
+    from candlewright.session import run_dir
+
+    minute = candles(ticks(spark, tables_dir, TICK_CANDLE_INPUT), "1minute", keep_keys=True)
+    return write_all_grains(spark, minute, run_dir(spark, "candles_all_grains"))

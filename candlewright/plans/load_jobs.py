@@ -134,3 +134,16 @@ def minute_bars_vs_ticks_diff(spark: SparkSession, tables_dir: str) -> DataFrame
     """Minutes where the per-tick minute table disagrees with candles recomputed from the ticks."""
     cols = ["source", "symbol", "mid", "date_time", "_timestamp", "_partition", "_offset"]
     return loads.minute_bars_diff(table(spark, tables_dir, "minute_bars"), ticks(spark, tables_dir, cols))
+
+
+def candles_all_grains_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eleven grains rebuilt from the raw tick archive alone, for recovery after topic retention.
+
+    Minute candles are built once from the archive, keeping the order keys of
+    their first and last priced tick; coarser grains roll up from them and
+    each grain is written to its own table.
+    """
+    from candlewright.plans.candle_jobs import write_all_grains
+
+    minute = loads.archive_candles(table(spark, tables_dir, "archived_ticks"), "1minute", keep_keys=True)
+    return write_all_grains(spark, minute, run_dir(spark, "candles_all_grains_from_archive"))

@@ -671,3 +671,18 @@ FROM compacted b FULL JOIN rebuilt t ON b.source = t.source AND b.symbol = t.sym
 WHERE b.source IS NULL OR t.source IS NULL OR b.open IS DISTINCT FROM t.open OR b.high IS DISTINCT FROM t.high
    OR b.low IS DISTINCT FROM t.low OR b.close IS DISTINCT FROM t.close OR b.volume IS DISTINCT FROM t.volume
 """
+
+# Every grain's candles from the raw archive: event time, then topic position.
+CANDLES_ALL_GRAINS_FROM_ARCHIVE_SQL = "WITH " + ARCHIVED_SQL + """
+, rows AS (SELECT DISTINCT source, symbol, mid, date_time, _kafka_partition, _kafka_offset FROM archived)
+""" + "\n UNION ALL ".join(
+    f"""SELECT '{g}' AS grain, {window_start_sql(g)} AS window_start_ts,
+       {window_end_sql(g, window_start_sql(g))} AS window_end_ts, source, symbol,
+       first(mid ORDER BY date_time, _kafka_partition, _kafka_offset) FILTER (WHERE mid IS NOT NULL) AS open,
+       max(mid) AS high, min(mid) AS low,
+       last(mid ORDER BY date_time, _kafka_partition, _kafka_offset) FILTER (WHERE mid IS NOT NULL) AS close,
+       count(*) AS volume
+    FROM rows GROUP BY ALL"""
+    for g in ["1minute", "5minute", "10minute", "15minute", "30minute", "1hour", "3hour", "4hour", "1day",
+              "1week", "1month"]
+)

@@ -78,6 +78,7 @@ def test_minute_bar_compaction_combines_partials(spark):
         (lj.tick_archive_reconcile, ref.TICK_ARCHIVE_RECONCILE_SQL),
         (lj.loaded_tick_loss_audit, ref.LOADED_TICK_LOSS_AUDIT_SQL),
         (lj.minute_bars_vs_ticks_diff, ref.MINUTE_BARS_VS_TICKS_DIFF_SQL),
+        (lj.candles_all_grains_from_archive, ref.CANDLES_ALL_GRAINS_FROM_ARCHIVE_SQL),
     ],
 )
 def test_load_jobs_match_sql(spark, job, sql):
