@@ -13,6 +13,16 @@ WIRE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 WIRE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
 
 
+def parse_timestamp(c: Column, pattern: str) -> Column:
+    """Text in a datetime pattern to a timestamp; null (not an error) when it does not parse."""
+    return F.try_to_timestamp(c, F.lit(pattern))
+
+
+def format_timestamp(c: Column, pattern: str) -> Column:
+    """A timestamp as text in a datetime pattern (UTC session)."""
+    return F.date_format(c, pattern)
+
+
 def parse_wire_timestamp(c: Column) -> Column:
     """Text in exactly ``yyyy-MM-dd'T'HH:mm:ss.SSS`` to a timestamp, else null."""
     return F.when(c.rlike(WIRE_REGEX), F.try_to_timestamp(c, F.lit(WIRE_PATTERN)))
