@@ -686,3 +686,14 @@ CANDLES_ALL_GRAINS_FROM_ARCHIVE_SQL = "WITH " + ARCHIVED_SQL + """
     for g in ["1minute", "5minute", "10minute", "15minute", "30minute", "1hour", "3hour", "4hour", "1day",
               "1week", "1month"]
 )
+
+# Per series and day: minutes and hours with at least one tick.
+SERIES_COVERAGE_REPORT_SQL = TICKS_CTE + """
+SELECT source, symbol, CAST(date_time AS DATE) AS event_date,
+       count(DISTINCT date_trunc('minute', date_time)) AS minutes_with_ticks,
+       count(DISTINCT date_trunc('hour', date_time)) AS hours_with_ticks,
+       count(DISTINCT date_trunc('minute', date_time)) / 1440.0 AS minute_coverage,
+       count(DISTINCT date_trunc('hour', date_time)) / 24.0 AS hour_coverage,
+       min(date_time) AS first_tick, max(date_time) AS last_tick
+FROM ticks GROUP BY ALL
+"""

@@ -25,6 +25,7 @@ from tests.conftest import assert_matches_sql, data_dir
         (rj.late_tick_report, ref.LATE_TICK_REPORT_SQL),
         (rj.source_divergence, ref.SOURCE_DIVERGENCE_SQL),
         (rj.series_gap_report, ref.SERIES_GAP_REPORT_SQL),
+        (rj.series_coverage_report, ref.SERIES_COVERAGE_REPORT_SQL),
         (decode_jobs.tick_quarantine, ref.TICK_QUARANTINE_SQL),
     ],
 )
