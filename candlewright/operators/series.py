@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewright.functions.timestamps import is_aligned, window_end
@@ -125,3 +125,59 @@ def candle_diff(
     )
     return j.withColumn("status", status).where(F.col("status").isNotNull())
 
+
+
+def filled_series(
+    stored: DataFrame, grain_name: str, source: str, symbol: str, start: dt.datetime, end: dt.datetime
+) -> DataFrame:
+    """One series with a row for every window in [start, end], for evenly spaced charts.
+
+    Windows without a stored candle carry the last known close as open, high,
+    low and close, with volume 0 and ``filled`` true; before any known candle
+    the prices are null.  The close carried into the range comes from the
+    newest candle before ``start`` (one row), so history is not scanned into a
+    window; the grid holds one row per window of the range.
+    """
+    from candlewright.functions.timestamps import window_start as start_of
+
+    g = grain(grain_name)
+    if g.kind != "fixed":
+        raise ValueError("filled series need a fixed-width grain")
+    spark = stored.sparkSession
+    rows = filter_series(stored.where(F.col("grain") == grain_name), source, symbol)
+    in_range = filter_time_range(rows, start, end)
+    seed = rows.where(F.col("window_start_ts") < F.lit(start)).agg(
+        F.max_by("close", "window_start_ts").alias("close"), F.lit(True).alias("_seed")
+    )
+    first_us = int((start - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+    first_us = -(-first_us // g.micros) * g.micros
+    end_us = int((end - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+    n = max(0, (end_us - first_us) // g.micros + 1)
+    grid = spark.range(n).select(F.timestamp_micros(F.lit(first_us) + F.col("id") * F.lit(g.micros)).alias("time"))
+    joined = grid.join(
+        in_range.select(F.col("window_start_ts").alias("time"), "open", "high", "low", "close", "volume"), "time", "left"
+    )
+    seeded = joined.unionByName(
+        seed.select(
+            F.lit(None).cast("timestamp").alias("time"),
+            F.lit(None).cast("double").alias("open"),
+            F.lit(None).cast("double").alias("high"),
+            F.lit(None).cast("double").alias("low"),
+            "close",
+            F.lit(None).cast("bigint").alias("volume"),
+        )
+    )
+    # One series over a bounded range: the grid is ordered in one window.
+    upto = Window.orderBy(F.col("time").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = F.last("close", ignorenulls=True).over(upto)
+    missing = F.col("volume").isNull()
+    out = seeded.select(
+        "time",
+        F.when(missing, carried).otherwise(F.col("open")).alias("open"),
+        F.when(missing, carried).otherwise(F.col("high")).alias("high"),
+        F.when(missing, carried).otherwise(F.col("low")).alias("low"),
+        F.when(missing, carried).otherwise(F.col("close")).alias("close"),
+        F.coalesce("volume", F.lit(0)).cast("bigint").alias("volume"),
+        missing.alias("filled"),
+    )
+    return out.where(F.col("time").isNotNull()).orderBy("time")

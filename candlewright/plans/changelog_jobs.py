@@ -220,3 +220,10 @@ def scheduled_candle_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         df = df.withColumn("grain", F.lit(g))
         out = df if out is None else out.unionByName(df)
     return out.select(*STORED_TABLE_COLUMNS)
+
+
+def filled_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard series with a row for every minute, carrying the last close through empty minutes."""
+    return series.filled_series(
+        stored(spark, tables_dir), SERIES_GRAIN, SERIES_SOURCE, SERIES_SYMBOL, SERIES_START, SERIES_END
+    )

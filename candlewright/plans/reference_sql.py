@@ -697,3 +697,28 @@ SELECT source, symbol, CAST(date_time AS DATE) AS event_date,
        min(date_time) AS first_tick, max(date_time) AS last_tick
 FROM ticks GROUP BY ALL
 """
+
+# The dashboard series on an evenly spaced minute grid, last close carried forward.
+FILLED_SERIES_SQL = STORED_SQL + """
+, s AS (SELECT * FROM stored WHERE grain = '1minute' AND source = 'LP_ORION' AND symbol = 'QRXUSD')
+, seed AS (SELECT arg_max(close, window_start_ts) AS close FROM s
+           WHERE window_start_ts < TIMESTAMP '2026-01-26 00:00:00')
+, grid AS (SELECT unnest(generate_series(TIMESTAMP '2026-01-26 00:00:00', TIMESTAMP '2026-02-01 23:59:00',
+                                          INTERVAL '1 minute')) AS time)
+, joined AS (
+    SELECT g.time, s.open, s.high, s.low, s.close, s.volume FROM grid g LEFT JOIN s ON s.window_start_ts = g.time
+    UNION ALL SELECT NULL, NULL, NULL, NULL, close, NULL FROM seed
+)
+, carried AS (
+    SELECT *, last_value(close IGNORE NULLS) OVER (ORDER BY time ASC NULLS FIRST
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c
+    FROM joined
+)
+SELECT time,
+       CASE WHEN volume IS NULL THEN c ELSE open END AS open,
+       CASE WHEN volume IS NULL THEN c ELSE high END AS high,
+       CASE WHEN volume IS NULL THEN c ELSE low END AS low,
+       CASE WHEN volume IS NULL THEN c ELSE close END AS close,
+       coalesce(volume, 0) AS volume, volume IS NULL AS filled
+FROM carried WHERE time IS NOT NULL ORDER BY time
+"""

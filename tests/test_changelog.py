@@ -102,6 +102,7 @@ def test_newest_version_wins_ties_by_offset_and_resent_versions(spark):
         (cj.candle_direction, ref.CANDLE_DIRECTION_SQL),
         (cj.stored_series, ref.STORED_SERIES_SQL),
         (cj.live_series, ref.LIVE_SERIES_SQL),
+        (cj.filled_series, ref.FILLED_SERIES_SQL),
         (cj.low_water_mark, ref.LOW_WATER_MARK_SQL),
         (cj.changelog_lookback, ref.CHANGELOG_LOOKBACK_SQL),
         (cj.candle_changelog_merge, ref.CANDLE_CHANGELOG_MERGE_SQL),
