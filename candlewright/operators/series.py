@@ -138,8 +138,6 @@ def filled_series(
     newest candle before ``start`` (one row), so history is not scanned into a
     window; the grid holds one row per window of the range.
     """
-    from candlewright.functions.timestamps import window_start as start_of
-
     g = grain(grain_name)
     if g.kind != "fixed":
         raise ValueError("filled series need a fixed-width grain")
