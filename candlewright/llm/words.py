@@ -80,11 +80,16 @@ def split_words(texts: pa.Array) -> Words:
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     first = np.searchsorted(start, offsets)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
-    return Words(_hash_runs(_LOWER[data], start, end), text, first, start, end, data, offsets)
+    return Words(_hash_runs(data, start, [end])[0], text, first, start, end, data, offsets)
 
 
-def _hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Polynomial hash of each run of bytes, from one running sum over all bytes."""
+def beginnings(words: Words, sizes: tuple[int, ...]) -> list[np.ndarray]:
+    """Hashes of the first bytes of every word, an array per size; a shorter word's is that of the word."""
+    return _hash_runs(words.data, words.start, [np.minimum(words.start + n, words.end) for n in sizes])
+
+
+def _hash_runs(data: np.ndarray, start: np.ndarray, ends: list[np.ndarray]) -> list[np.ndarray]:
+    """Polynomial hash of each run of lower-cased bytes, from one running sum over all bytes."""
     global _powers
     if len(_powers[0]) <= len(data):
         size = max(len(data), SLICE_BYTES) + 1
@@ -93,8 +98,8 @@ def _hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
             for base in (_BASE, pow(_BASE, -1, 1 << 64))
         )
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[0][: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * _powers[1][start] + (end - start).astype(np.uint64))
+    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _powers[0][: len(data)], out=sums[1:])
+    return [mix((sums[end] - sums[start]) * _powers[1][start] + (end - start).astype(np.uint64)) for end in ends]
 
 
 def runs_of(hashes: np.ndarray, n: int) -> np.ndarray:
