@@ -15,10 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewright.llm.tables import read, text_rows
+from candlewright.llm.tables import map_rows, read, text_rows
 from candlewright.llm.words import Words, expand, runs_of, slices, split_words
 
 WINDOW_WORDS = 10
@@ -206,6 +207,18 @@ def _join_by_shuffle(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(benchmark["item_id"].cast("string").alias("name"), F.coalesce(benchmark["text"], F.lit("")).alias("text"))
+
+
+def small_index(docs: DataFrame, items: DataFrame, index_bytes: int) -> Broadcast[Index] | None:
+    """The index on every executor, or None if the benchmark's text is larger than ``index_bytes``."""
+    if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > index_bytes:
+        return None
+    found = items.distinct().toPandas().sort_values(["name", "text"])
+    return docs.sparkSession.sparkContext.broadcast(build_index(docs, found["name"].tolist(), found["text"].tolist()))
+
+
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Where documents repeat ten or more consecutive words of a benchmark item.
 
@@ -215,19 +228,29 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, index_bytes: int
     empty texts have no words; items without words match nothing; windows of an
     item without id are hits that name no item.  Repeated items count once.
     """
-    docs = text_rows(docs)
-    items = benchmark.select(benchmark["item_id"].cast("string").alias("name"), F.coalesce(benchmark["text"], F.lit("")).alias("text"))
-    if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > index_bytes:
-        return _join_by_shuffle(docs, items)
-    found = items.distinct().toPandas().sort_values(["name", "text"])
-    index = build_index(docs, found["name"].tolist(), found["text"].tolist())
-    return docs.mapInArrow(_matcher(docs.sparkSession.sparkContext.broadcast(index)), RESULT)
+    docs, items = text_rows(docs), _items(benchmark)
+    index = small_index(docs, items, index_bytes)
+    return _join_by_shuffle(docs, items) if index is None else docs.mapInArrow(_matcher(index), RESULT)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
+    """The documents that share no window with the benchmark, in their own columns.
 
+    With a benchmark beyond ``index_bytes`` rows are told apart by doc_id, and
+    those without one stay.
+    """
+    index = small_index(text_rows(docs), _items(benchmark), index_bytes)
+    if index is None:
+        hit = find_benchmark_text(docs, benchmark, index_bytes).where("size(hits) > 0").select(F.col("doc_id").alias("_hit_id"))
+        return docs.join(hit, docs["doc_id"] == F.col("_hit_id"), "left_anti")
+
+    def drop(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = split_words(batch.column("text"))
+        hit = np.zeros(batch.num_rows, bool)
+        hit[words.text[find_windows(words, index.value)[0]]] = True
+        return batch.filter(pa.array(~hit))
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no window with the benchmark, in their own columns.  Rows without doc_id all stay."""
-    hit = find_benchmark_text(docs, benchmark).where("size(hits) > 0").select(F.col("doc_id").alias("_hit_id"))
-    return docs.join(hit, docs["doc_id"] == F.col("_hit_id"), "left_anti")
+    return map_rows(docs, drop)
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewright.llm.words import slices
 from candlewright.session import run_dir, table_path
 
 
@@ -27,3 +31,13 @@ def keep(df: DataFrame, name: str) -> DataFrame:
 def text_rows(docs: DataFrame) -> DataFrame:
     """Only doc_id and text, whatever else the table holds; null text is empty."""
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text"))
+
+
+def map_rows(docs: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """Rows of a table with a text column after ``change``, which drops or alters rows of a batch.  Nothing is shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield change(batch)
+
+    return docs.mapInArrow(run, docs.schema)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewright.llm.labelled import fit_logistic, held_out, labelled_texts, sigmoid
-from candlewright.llm.tables import keep, read, text_rows
+from candlewright.llm.tables import keep, map_rows, read, text_rows
 from candlewright.llm.words import Words, beginnings, slices, split_words
 
 BUCKETS = 1 << 18
@@ -112,34 +112,39 @@ def calibrate(model: Model, evidence: np.ndarray, toxic: np.ndarray) -> Model:
     return model._replace(level=level, weights=fit_logistic(features(evidence, level), toxic))
 
 
-def _scan(shared) -> Callable:
+def find_passages(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Score, evidence and toxic passages of every text."""
+    words = split_words(texts)
+    scores = word_scores(words, model.odds) - WEAR
+    sums = np.r_[0.0, np.cumsum(scores)]
+    hot = np.flatnonzero(scores > 0)
+    bounds = np.searchsorted(hot, words.first)
+    n = np.diff(words.first)
+    passages, evidence = [], np.column_stack([np.zeros(len(n)), np.log(np.maximum(n, 1)), np.zeros(len(n))])
+    for i in np.flatnonzero(np.diff(bounds)):
+        at, begin = hot[bounds[i] : bounds[i + 1]], words.first[i]
+        wear = sums[at] - sums[np.r_[begin, at[:-1] + 1]]
+        found = maximal_segments((at - begin).tolist(), scores[at].tolist(), wear.tolist())
+        bar = model.level + np.log(n[i])  # what the best passage of a harmless text of n words reaches
+        evidence[i, 0], evidence[i, 2] = (model.decay * f(x[2] for x in found) for f in (max, sum))
+        passages += [(i, a, b + 1, s) for a, b, s in found if model.decay * s > bar]
+    text, *fields = zip(*passages) if passages else ((), (), (), ())
+    fields = [pa.array(f, t) for f, t in zip(fields, (pa.int32(), pa.int32(), pa.float64()))]
+    spans = pa.ListArray.from_arrays(
+        pa.array(np.searchsorted(text, np.arange(len(n) + 1)), pa.int32()), pa.StructArray.from_arrays(fields, ["start", "end", "score"])
+    )
+    return sigmoid(features(evidence, model.level) @ model.weights[:-1] + model.weights[-1]), evidence, spans
+
+
+def _scan(shared, column: str) -> Callable:
+    """Score, evidence and passages of every text beside another column."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = shared.value
         for batch in slices(batches):
-            words = split_words(batch.column("text"))
-            scores = word_scores(words, model.odds) - WEAR
-            sums = np.r_[0.0, np.cumsum(scores)]
-            hot = np.flatnonzero(scores > 0)
-            bounds = np.searchsorted(hot, words.first)
-            passages, evidence = [], np.column_stack([np.zeros(batch.num_rows), np.log(np.maximum(np.diff(words.first), 1)), np.zeros(batch.num_rows)])
-            for i in np.flatnonzero(np.diff(bounds)):
-                at = hot[bounds[i] : bounds[i + 1]]
-                begin, n = words.first[i], words.first[i + 1] - words.first[i]
-                wear = sums[at] - sums[np.r_[begin, at[:-1] + 1]]
-                found = maximal_segments((at - begin).tolist(), scores[at].tolist(), wear.tolist())
-                best, total = (model.decay * f(x[2] for x in found) for f in (max, sum))
-                bar = model.level + np.log(n)  # what the best passage of a harmless text of n words reaches
-                evidence[i, 0], evidence[i, 2] = best, total
-                passages += [(i, a, b + 1, s) for a, b, s in found if model.decay * s > bar]
-            text, *fields = zip(*passages) if passages else ((), (), (), ())
-            spans = pa.StructArray.from_arrays([pa.array(f, t) for f, t in zip(fields, (pa.int32(), pa.int32(), pa.float64()))], ["start", "end", "score"])
-            spans = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)), pa.int32()), spans)
-            kept = [batch.column(c) for c in batch.schema.names if c != "text"]
-            names = [c for c in batch.schema.names if c != "text"]
-            score = sigmoid(features(evidence, model.level) @ model.weights[:-1] + model.weights[-1])
+            score, evidence, spans = find_passages(batch.column("text"), shared.value)
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(score), pa.array(evidence.tolist(), pa.list_(pa.float64())), spans],
-                [*names, "score", "evidence", "passages"],
+                [batch.column(column), pa.array(score), pa.array(evidence.tolist(), pa.list_(pa.float64())), spans],
+                [column, "score", "evidence", "passages"],
             )
 
     return scan
@@ -171,7 +176,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     decay = decay_rate(odds - WEAR, (other + 0.01) / (other + 0.01).sum())
     model = Model(odds.astype(np.float32), decay, 0.0, np.zeros(4))
     rest = sample.where(third).select("label", "text").mapInArrow(
-        _scan(docs.sparkSession.sparkContext.broadcast(model)), f"label int, score double, evidence array<double>, {PASSAGES}"
+        _scan(docs.sparkSession.sparkContext.broadcast(model), "label"), f"label int, score double, evidence array<double>, {PASSAGES}"
     )
     rest = rest.select("label", "evidence").toPandas()
     return calibrate(model, np.array(rest["evidence"].tolist()).reshape(-1, 3), rest["label"].to_numpy(float))
@@ -185,13 +190,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels every score is 0.5.
     """
     shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
-    return text_rows(docs).mapInArrow(_scan(shared), f"doc_id long, score double, evidence array<double>, {PASSAGES}").drop("evidence")
+    return text_rows(docs).mapInArrow(_scan(shared, "doc_id"), f"doc_id long, score double, evidence array<double>, {PASSAGES}").drop("evidence")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below the threshold, in their own columns.  Rows without doc_id all stay."""
-    toxic = score_toxicity(docs, labels).where(F.col("score") > THRESHOLD).select(F.col("doc_id").alias("_toxic_id"))
-    return docs.join(toxic, docs["doc_id"] == F.col("_toxic_id"), "left_anti")
+    """The documents that score below the threshold, in their own columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+    harmless = lambda batch: find_passages(batch.column("text"), shared.value)[0] < THRESHOLD + 1e-9  # 0.5: nothing was learned
+    return map_rows(docs, lambda batch: batch.filter(pa.array(harmless(batch))))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
