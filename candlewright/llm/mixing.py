@@ -50,40 +50,64 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     return leveled.select("source", "source_size", target.alias("target"))
 
 
-def choose_copies(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """How often the mix takes each document: ``rows`` with source_size, target and copies.
+def _draws(docs: DataFrame, seed: int) -> Column:
+    """A number in (0, 1) that is fixed for the document."""
+    return (F.xxhash64(docs["doc_id"], docs["text"], F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
 
-    ``rows`` has source, size (its words) and draw, a number in (0, 1) that is
-    fixed for the document.  Equal draws within a source are taken together.
+
+def _ratio() -> Column:
+    """The document's random odds by its odds of inclusion; null where all copies are certain."""
+    odds, chance = F.col("draw") / (1 - F.col("draw")), F.col("chance")
+    return F.when(chance > 0, odds / (chance / (1 - chance)))
+
+
+def inclusion_rules(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """What decides on a source's documents: ``targets`` with sure, chance, last and with_last.
+
+    Every document is taken ``sure`` times and once more if its ratio is below
+    ``last`` (or equal, if ``with_last``).  ``rows`` has source, size and draw.
     """
-    rows = rows.join(targets, rows["source"].eqNullSafe(targets["source"]), "left").drop(targets["source"])
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = rows.withColumn("sure", F.least(F.floor(share), F.lit(MOST_COPIES))).withColumn("chance", share - F.col("sure"))
-    odds = F.col("draw") / (1 - F.col("draw"))
-    rows = rows.withColumn("ratio", F.when(F.col("chance") > 0, odds / (F.col("chance") / (1 - F.col("chance")))))
-    # ratio / (1 + ratio) lies in (0, 1) and keeps the order.
-    rows = rows.withColumn("range", F.floor(F.col("ratio") / (1 + F.col("ratio")) * RANGES))
+    targets = targets.withColumn("sure", F.least(F.floor(share), F.lit(MOST_COPIES)).cast("int")).withColumn("chance", share - F.col("sure"))
     rest = F.col("target") - F.col("sure") * F.col("source_size")
+    drawn = _with_rules(rows, targets).withColumn("ratio", _ratio()).where("ratio is not null").withColumn("rest", rest)
+    # ratio / (1 + ratio) lies in (0, 1) and keeps the order.
+    drawn = drawn.withColumn("range", F.floor(F.col("ratio") / (1 + F.col("ratio")) * RANGES))
 
-    def cut(part: DataFrame, key: str, start: Column) -> DataFrame:
-        """The key at which the running sum of words comes to the rest of the target, and the sum before it."""
-        order = Window.partitionBy("source").orderBy(key)
-        summed = part.groupBy("source", key).agg(F.sum("size").alias("words"), F.first("rest").alias("rest"), start.alias("begun"))
-        summed = summed.withColumn("upto", F.sum("words").over(order) + F.col("begun"))
-        return summed.where("upto >= rest").groupBy("source").agg(
-            F.min(key).alias("cut"), F.min_by(F.col("upto") - F.col("words"), key).alias("below"), F.min_by("upto", key).alias("upto")
-        )
+    def cut(part: DataFrame, key: str, begun: Column) -> DataFrame:
+        """Per source, the key at which the running sum of words comes to the rest of the target, and the sums before and after."""
+        summed = part.groupBy("source", key).agg(F.sum("size").alias("words"), F.first("rest").alias("rest"), begun.alias("begun"))
+        upto = F.sum("words").over(Window.partitionBy("source").orderBy(key)) + F.col("begun")
+        reached = summed.withColumn("upto", upto).where("upto >= rest").groupBy("source")
+        return reached.agg(F.min(key).alias("cut"), F.min_by(F.col("upto") - F.col("words"), key).alias("below"), F.min_by("upto", key).alias("upto"))
 
-    drawn = rows.where("ratio is not null").withColumn("rest", rest)
     coarse = cut(drawn, "range", F.lit(0)).select(F.col("source").alias("s"), F.col("cut").alias("range_cut"), "below")
     inside = drawn.join(coarse, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("range_cut")))
-    fine = cut(inside, "ratio", F.first("below")).join(drawn.groupBy("source").agg(F.first("rest").alias("rest")).withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+    fine = cut(inside, "ratio", F.first("below")).withColumnRenamed("source", "s")
     # The document at the cut comes in if that brings the sum closer to the target.
-    nearer = F.col("upto") - F.col("rest") <= F.col("rest") - F.col("below")
-    fine = fine.select(F.col("source").alias("s"), F.col("cut").alias("last"), nearer.alias("with_last"))
-    rows = rows.join(fine, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
-    won = (F.col("ratio") < F.col("last")) | ((F.col("ratio") == F.col("last")) & F.col("with_last")) | F.col("last").isNull()
-    return rows.withColumn("copies", F.col("sure") + F.when(F.col("ratio").isNotNull() & won, 1).otherwise(0))
+    nearer = F.col("upto") - rest <= rest - F.col("below")
+    found = targets.join(fine, F.col("source").eqNullSafe(F.col("s")), "left")
+    return found.select(*targets.columns, F.col("cut").alias("last"), nearer.alias("with_last"))
+
+
+def _with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows with the columns of their source's rules: one row per source, so usually sent to the rows."""
+    rules = rules.withColumnRenamed("source", "_source")
+    return rows.join(rules, rows["source"].eqNullSafe(rules["_source"])).drop("_source")
+
+
+def _copies() -> Column:
+    ratio = _ratio()
+    won = F.col("last").isNull() | (ratio < F.col("last")) | ((ratio == F.col("last")) & F.col("with_last"))
+    return F.col("sure") + F.when(ratio.isNotNull() & won, 1).otherwise(0)
+
+
+def _measured(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's size and draw, and the rules of every source."""
+    size = F.regexp_count(F.coalesce(docs["text"], F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    rows = keep(docs.select(docs["doc_id"], docs["source"], size.alias("size"), _draws(docs, seed).alias("draw")), "sizes")
+    targets = keep(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
+    return rows, keep(inclusion_rules(rows, targets), "rules")
 
 
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -91,24 +115,21 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     Sizes are words separated by white space; null text has none.  Sources are
     ordered by code point with null, a source like any other, last.  The draw is
-    a hash of doc_id, text and seed: reruns agree, and repeated rows share their
-    fate.  A document without words is taken like others but adds nothing.
+    a hash of doc_id, text and seed: reruns agree, and rows with equal draws in
+    one source share their fate.  A document without words is taken like others
+    but adds nothing.
     """
-    size = F.regexp_count(F.coalesce(docs["text"], F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    draw = (F.xxhash64(docs["doc_id"], docs["text"], F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
-    rows = keep(docs.select(docs["doc_id"], docs["source"], size.alias("size"), draw.alias("draw")), "sizes")
-    targets = keep(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
-    return choose_copies(rows, targets).select("doc_id", "size", "source_size", "target", "copies")
+    rows, rules = _measured(docs, seed)
+    return _with_rules(rows, rules).select("doc_id", "size", "source_size", "target", _copies().alias("copies"))
 
 
 def take_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each chosen document once per copy, in its own columns.
-
-    Rows without doc_id can't be matched to a decision and are left out.
-    """
-    chosen = mix_sources(docs, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    chosen = chosen.select(F.col("doc_id").alias("_mix_id"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-    return docs.join(chosen, docs["doc_id"] == F.col("_mix_id")).drop("_mix_id", "_copy")
+    """The mixed corpus: each chosen document once per copy, in its own columns."""
+    rules = _measured(docs, seed)[1]
+    own = [F.col(f"document.`{c}`") for c in docs.columns]
+    rows = docs.select(docs["source"], _draws(docs, seed).alias("draw"), F.struct(*(docs[c] for c in docs.columns)).alias("document"))
+    chosen = _with_rules(rows, rules).select("document", _copies().alias("copies")).where("copies > 0")
+    return chosen.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select(*own)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

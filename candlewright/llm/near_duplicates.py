@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewright.llm.components import connected_components
-from candlewright.llm.tables import keep, read, text_rows
+from candlewright.llm.tables import keep, read, split_by_id, text_rows
 from candlewright.llm.words import mix, shingles, slices, split_words
 
 SHINGLE_WORDS = 5
@@ -172,7 +172,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         unsure = unsure.join(label, c, "left").withColumn(f"c{c}", F.coalesce(f"c{c}", c))
     unsure = keep(unsure.where("ca <> cb"), "unsure")
     named = unsure.select(F.col("a").alias("doc_id")).unionByName(unsure.select(F.col("b").alias("doc_id"))).distinct()
-    texts = docs.join(named, "doc_id", "left_semi")
+    texts = split_by_id(docs, named)[0]
     for c in ("a", "b"):
         unsure = unsure.join(texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"t{c}")), c)
     checked = unsure.select(F.col("ca").alias("a"), F.col("cb").alias("b"), "ta", "tb")
@@ -193,10 +193,12 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat a doc_id one stays.  Rows without doc_id all stay.
     """
-    kept = near_duplicate_classes(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    rows = docs.where(docs["doc_id"].isNotNull())
-    rows = rows.join(kept, rows["doc_id"] == F.col("_kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    return rows.unionByName(docs.where(docs["doc_id"].isNull()))
+    classes = keep(near_duplicate_classes(docs), "classes")
+    repeated = docs.groupBy(docs["doc_id"].cast("long").alias("doc_id")).count().where("count > 1 and doc_id is not null").select("doc_id")
+    touched, rest = split_by_id(docs, classes.where("not kept").select("doc_id").unionByName(repeated))
+    kept = classes.where("kept").select(F.col("doc_id").alias("_kept_id"))
+    stay = touched.join(kept, touched["doc_id"] == F.col("_kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    return rest.unionByName(stay).unionByName(touched.where(touched["doc_id"].isNull()))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewright.llm.tables import keep, read, text_rows
+from candlewright.llm.tables import hash_filter, keep, may_hold, read, text_rows
 from candlewright.llm.words import Words, runs_of, slices, split_words
 
 PASSAGE_WORDS = 50
@@ -24,8 +25,6 @@ ANCHOR_WORDS = 10
 LEFT_WORDS = PASSAGE_WORDS - ANCHOR_WORDS
 NEIGHBOURS = 8
 """Documents compared on either side: the one with the longest common part to the right may share less to the left."""
-FILTER_BITS = 1 << 27
-"""Size of the filter of anchors that several documents share, whatever the size of the corpus."""
 
 SUFFIX = "suffix binary, before binary, doc_id long, place int"
 FOUND = "doc_id long, start int, end int, other_id long, suffix binary, before binary, place int"
@@ -52,15 +51,10 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), ids], ["run", "doc_id"])
 
 
-def shared_anchor_filter(docs: DataFrame) -> np.ndarray:
-    """Bits set for the anchors that occur in more than one document; a few others may share a bit."""
+def shared_anchors(docs: DataFrame) -> Broadcast[np.ndarray]:
+    """A filter of the anchors that occur in more than one document."""
     runs = docs.mapInArrow(_anchor_rows, "run long, doc_id long").groupBy("run").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    bit = F.col("run").bitwiseAND(F.lit(FILTER_BITS - 1))
-    words = runs.where("a <> b").groupBy(F.floor(bit / 64).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(run & 63 as int))")).alias("bits"))
-    found = words.toArrow()
-    out = np.zeros(FILTER_BITS // 64, np.int64)
-    out[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    return out.view(np.uint64)
+    return hash_filter(runs.where("a <> b"), "run")
 
 
 def _suffixes(shared) -> Callable:
@@ -71,7 +65,7 @@ def _suffixes(shared) -> Callable:
         for batch in slices(batches):
             words = split_words(batch.column("text"))
             at, runs = anchors(words)
-            at = at[(bits[(runs & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)] >> (runs & np.uint64(63))) & np.uint64(1) > 0]
+            at = at[may_hold(bits, runs)]
             first, last = words.first[words.text[at]], words.first[words.text[at] + 1]
             short = np.maximum((words.hashes >> np.uint64(48)).astype(np.uint16), 1)  # 0 stands for the end of the text
             sides = []
@@ -165,8 +159,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     rows without doc_id give no rows; rows that repeat a doc_id are one document.
     """
     docs = text_rows(docs).where("doc_id is not null")
-    shared = docs.sparkSession.sparkContext.broadcast(shared_anchor_filter(docs))
-    suffixes = docs.mapInArrow(_suffixes(shared), SUFFIX)
+    suffixes = docs.mapInArrow(_suffixes(shared_anchors(docs)), SUFFIX)
     order = ["suffix", "before", "doc_id", "place"]
     found = keep(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, FOUND), "passages")
     border = found.where("start is null").select(*order).repartition(1).sortWithinPartitions(*order)  # a few rows per task
