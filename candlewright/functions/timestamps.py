@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,14 +15,15 @@ WIRE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 WIRE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
 
 
-def parse_timestamp(c: Column, pattern: str) -> Column:
-    """Text in a datetime pattern to a timestamp; null (not an error) when it does not parse."""
-    return F.try_to_timestamp(c, F.lit(pattern))
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 
+def as_utc(time: dt.datetime) -> dt.datetime:
+    """A time with its zone; one without is UTC, whatever the machine's zone.
 
-def format_timestamp(c: Column, pattern: str) -> Column:
-    """A timestamp as text in a datetime pattern (UTC session)."""
-    return F.date_format(c, pattern)
+    Spark takes a Python time without a zone as local time of the process.
+    """
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
 
 
 def parse_wire_timestamp(c: Column) -> Column:

@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewright.functions.ordering import arrival_key
-from candlewright.functions.timestamps import window_end, window_start
+from candlewright.functions.timestamps import EPOCH, as_utc, window_end, window_start
 from candlewright.grains import GRAINS
 from candlewright.operators.candles import event_order_minute_candles
 from candlewright.schemas import CANDLE_COLUMNS
 
-EPOCH = dt.datetime(1970, 1, 1)
 MINUTE = GRAINS["1minute"]
 
 
@@ -33,12 +32,13 @@ def high_water_mark(table: DataFrame, column: str = "_kafka_timestamp") -> DataF
 
 def mark_value(table: DataFrame, column: str = "_kafka_timestamp") -> dt.datetime:
     """The high-water mark as a value, so it becomes a literal the scan can push down."""
-    return high_water_mark(table, column).first()[0]
+    micros = high_water_mark(table, column).select(F.unix_micros("high_water_mark")).first()[0]
+    return EPOCH + dt.timedelta(microseconds=micros)
 
 
 def after_mark(messages: DataFrame, mark: dt.datetime) -> DataFrame:
     """Messages that arrived strictly after ``mark``; the filter reaches the Parquet scan."""
-    return messages.where(F.col("timestamp") > F.lit(mark))
+    return messages.where(F.col("timestamp") > F.lit(as_utc(mark)))
 
 
 def archive_marks(archive: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from candlewright.grains import CHANGELOG_GRAINS, grain
 from candlewright.operators.changelog import latest_versions
 from candlewright.schemas import CANDLE_COLUMNS, CANDLE_KEY
 
-EMPTY_TABLE_MARK = dt.datetime(1971, 1, 1)
+EMPTY_TABLE_MARK = dt.datetime(1971, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def grain_frame(spark: SparkSession, grains=CHANGELOG_GRAINS) -> DataFrame:

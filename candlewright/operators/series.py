@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewright.functions.timestamps import is_aligned, window_end
+from candlewright.functions.timestamps import EPOCH, as_utc, is_aligned, window_end
 from candlewright.grains import grain
 from candlewright.operators.changelog import latest_versions
 
@@ -21,7 +21,7 @@ def filter_series(df: DataFrame, source: str, symbol: str) -> DataFrame:
 
 def filter_time_range(df: DataFrame, start: dt.datetime, end: dt.datetime, col: str = "window_start_ts") -> DataFrame:
     """Candles whose window start lies in [start, end], both ends inclusive."""
-    return df.where(F.col(col).between(F.lit(start), F.lit(end)))
+    return df.where(F.col(col).between(F.lit(as_utc(start)), F.lit(as_utc(end))))
 
 
 def stored_series(
@@ -144,12 +144,13 @@ def filled_series(
     spark = stored.sparkSession
     rows = filter_series(stored.where(F.col("grain") == grain_name), source, symbol)
     in_range = filter_time_range(rows, start, end)
-    seed = rows.where(F.col("window_start_ts") < F.lit(start)).agg(
+    start, end = as_utc(start), as_utc(end)
+    seed = rows.where((F.col("window_start_ts") < F.lit(start)) & F.col("close").isNotNull()).agg(
         F.max_by("close", "window_start_ts").alias("close"), F.lit(True).alias("_seed")
     )
-    first_us = int((start - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+    first_us = int((start - EPOCH).total_seconds() * 1_000_000)
     first_us = -(-first_us // g.micros) * g.micros
-    end_us = int((end - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+    end_us = int((end - EPOCH).total_seconds() * 1_000_000)
     n = max(0, (end_us - first_us) // g.micros + 1)
     grid = spark.range(n).select(F.timestamp_micros(F.lit(first_us) + F.col("id") * F.lit(g.micros)).alias("time"))
     joined = grid.join(

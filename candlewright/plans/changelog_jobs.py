@@ -111,9 +111,8 @@ def candle_changelog_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = run_dir(spark, "candle_changelog_merge")
     _load_grain_tables(spark, stored(spark, tables_dir), root)
-    log = changelog(spark, tables_dir, grains=list(CHANGELOG_GRAINS))
     for g in CHANGELOG_GRAINS:
-        merge_grain(spark, root, g, log, os.path.join(root, "_staging", f"{g}"))
+        merge_grain(spark, root, g, changelog(spark, tables_dir, grains=[g]), os.path.join(root, "_staging", f"{g}"))
     return _read_grain_tables(spark, root)
 
 
@@ -125,9 +124,8 @@ def candle_table_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     root = run_dir(spark, "candle_table_full_refresh")
     _load_grain_tables(spark, stored(spark, tables_dir), root)
-    log = changelog(spark, tables_dir, grains=list(CHANGELOG_GRAINS))
     for g in CHANGELOG_GRAINS:
-        latest = newest_updates(log.where(F.col("grain") == g))
+        latest = newest_updates(changelog(spark, tables_dir, grains=[g]))
         tables.write_candle_table(latest, tables.candle_table_path(root, g), "overwrite")
     return _read_grain_tables(spark, root)
 
@@ -213,10 +211,9 @@ def scheduled_candle_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     first_us, last_run = run_bounds(candle_messages(spark, tables_dir))
     st = stored(spark, tables_dir)
-    log = changelog(spark, tables_dir, grains=list(CHANGELOG_GRAINS))
     out = None
     for g in CHANGELOG_GRAINS:
-        df = replay_grain(st.where(F.col("grain") == g), log.where(F.col("grain") == g), g, first_us, last_run)
+        df = replay_grain(st.where(F.col("grain") == g), changelog(spark, tables_dir, grains=[g]), g, first_us, last_run)
         df = df.withColumn("grain", F.lit(g))
         out = df if out is None else out.unionByName(df)
     return out.select(*STORED_TABLE_COLUMNS)

@@ -63,9 +63,14 @@ def _data_then_partitions(columns: list[str], partitions: list[str]) -> list[str
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str], partitions: list[str]) -> DataFrame:
-    """A partitioned table read back with exact partition text and types."""
+    """A partitioned table read back with exact partition text and types.
+
+    Folder names can't hold empty text, which Spark writes as null; source and
+    symbol are never null, so null there was empty.
+    """
     schema = schema_for(_data_then_partitions(columns, partitions))
-    return spark.read.schema(schema).parquet(path)
+    texts = {c: F.coalesce(c, F.lit("")) for c in partitions if schema[c].dataType == T.StringType()}
+    return spark.read.schema(schema).parquet(path).withColumns(texts)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -210,7 +215,9 @@ def upsert_partitions(
     if not table_exists(spark, path):
         writer(updates, path, "overwrite")
         return
-    target = reader(spark, path)
+    # The days touched are few and become literals, so the scan skips all other days.
+    days = [r[0] for r in updates.select(partitions[0]).distinct().collect()]
+    target = reader(spark, path).where(F.col(partitions[0]).isin(days))
     touched = updates.select(*partitions).distinct()
     in_touched = target.join(touched, partitions, "left_semi")
     if replace is None:

@@ -8,6 +8,8 @@ serve batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,15 @@ from candlewright.schemas import (
 
 TICK_TOPIC = "ticks"
 CANDLE_TOPIC_PREFIX = "bars_"
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+TICK_TEXT_FIELDS = ("source", "symbol", "dateTime", "receiveDateTime")
+CANDLE_TEXT_FIELDS = ("SRC", "SMB", "WINDOW_START_TS", "WINDOW_END_TS")
+
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 _OBJECT_START = r"^\s*\{"
 
 
@@ -82,9 +91,21 @@ def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame
     return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
 
-def _malformed(value: Column, parsed: Column) -> Column:
+def _malformed(value: Column, parsed: Column, text_fields: tuple[str, ...]) -> Column:
+    """Whether a payload is anything but one UTF-8 JSON object whose known fields have the right types.
+
+    ``from_json`` alone reads the first of several values and turns any value of
+    a text field into text, so the payload is also parsed as the only element of
+    an array and the types of its text fields are looked up there.
+    """
     text = value.cast("string")
-    return (~text.rlike(_OBJECT_START)) | parsed[CORRUPT_FIELD].isNotNull()
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    at = lambda path: F.try_variant_get(whole, path, "variant")
+    not_text = [~F.coalesce(F.schema_of_variant(at(f"$[0].{name}")), F.lit("VOID")).isin("STRING", "VOID") for name in text_fields]
+    return reduce(
+        Column.__or__,
+        [~F.is_valid_utf8(text), ~text.rlike(_OBJECT_START), parsed[CORRUPT_FIELD].isNotNull(), whole.isNull(), at("$[1]").isNotNull(), *not_text],
+    )
 
 
 def parse_ticks(messages: DataFrame) -> DataFrame:
@@ -107,7 +128,7 @@ def parse_ticks(messages: DataFrame) -> DataFrame:
         cols.append(c.alias(name))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(_malformed(F.col("value"), j), F.lit("malformed"))
+        .when(_malformed(F.col("value"), j, TICK_TEXT_FIELDS), F.lit("malformed"))
         .when(j["source"].isNull() | j["symbol"].isNull(), F.lit("no_series"))
         .when(parse_wire_timestamp(j["dateTime"]).isNull(), F.lit("no_event_time"))
     )
@@ -176,7 +197,7 @@ def parse_candles(messages: DataFrame) -> DataFrame:
         cols.append(c.alias(name))
     valid = (
         F.col("value").isNotNull()
-        & ~_malformed(F.col("value"), j)
+        & ~_malformed(F.col("value"), j, CANDLE_TEXT_FIELDS)
         & j["SRC"].isNotNull()
         & j["SMB"].isNotNull()
         & parse_wire_timestamp(j["WINDOW_START_TS"]).isNotNull()

@@ -11,10 +11,15 @@ from candlewright.schemas import DECODED_CANDLE_COLUMNS, DECODED_TICK_COLUMNS
 from candlewright.sources.topics import decode_candles, decode_ticks
 
 
-def follow_candles(messages: DataFrame) -> DataFrame:
-    """Decoded candle updates with ``HH:mm`` labels for the window bounds."""
-    log = decode_candles(messages, dedupe=False).withWatermark("_timestamp", "1 hour")
-    log = log.dropDuplicatesWithinWatermark(["grain", "_partition", "_offset"])
+def follow_candles(messages: DataFrame, *, dedupe: bool = True) -> DataFrame:
+    """Decoded candle updates with ``HH:mm`` labels for the window bounds.
+
+    ``dedupe`` remembers every topic position, for file copies that repeat
+    messages; a broker does not, so pass False there.
+    """
+    log = decode_candles(messages, dedupe=False)
+    if dedupe:
+        log = log.dropDuplicates(["grain", "_partition", "_offset"])
     return log.select(
         *DECODED_CANDLE_COLUMNS,
         hour_minute_label(F.col("window_start_ts")).alias("start_label"),
@@ -24,8 +29,7 @@ def follow_candles(messages: DataFrame) -> DataFrame:
 
 def preview_ticks(messages: DataFrame, n: int) -> DataFrame:
     """The first ``n`` decoded ticks the stream delivers, each message once."""
-    ticks = decode_ticks(messages, DECODED_TICK_COLUMNS, dedupe=False).withWatermark("_timestamp", "1 hour")
-    return ticks.dropDuplicatesWithinWatermark(["_partition", "_offset"]).limit(n)
+    return decode_ticks(messages, DECODED_TICK_COLUMNS, dedupe=False).dropDuplicates(["_partition", "_offset"]).limit(n)
 
 
 def start_file_query(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -14,7 +14,7 @@ from candlewright.operators.changelog import VERSION_KEY, VERSION_VALUES
 from candlewright.schemas import CANDLE_COLUMNS, CANDLE_KEY
 from candlewright.sources import tables
 from candlewright.sources.topics import decode_candles, decode_ticks
-from candlewright.operators.loads import archive_marks
+from candlewright.operators.loads import after_archive_marks, archive_marks
 
 LEDGER_COLUMNS = ["source", "symbol", "window_start_ts", "window_date", "_version"]
 
@@ -105,13 +105,26 @@ def start_marks(spark: SparkSession, archive: DataFrame, checkpoint: str) -> Dat
     return spark.read.parquet(path)
 
 
-def kafka_starting_offsets(marks: DataFrame, topic: str) -> dict[str, dict[str, int]]:
-    """Per-partition starting offsets just after the marks, for a broker source.
+def archive_batch_writer(folder: str):
+    """``foreachBatch`` function appending ticks to a raw tick table, each topic position once.
 
-    One entry per topic partition, a number fixed by the topic's
-    configuration; partitions without a mark start at the earliest offset.
+    Rows already in the table, from a batch that is run again or a message that
+    the topic copy repeats, are left out; only rows from the batch's lowest
+    offset on are read for that.
     """
-    return {topic: {str(r["_partition"]): int(r["_mark"]) + 1 for r in marks.collect()}}
+    position = ["_kafka_partition", "_kafka_offset"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = tables.raw_tick_table_rows(batch).dropDuplicates(position)
+        lowest = rows.agg(F.min("_kafka_offset")).first()[0]
+        if lowest is None:
+            return
+        if tables.table_exists(batch.sparkSession, folder):
+            there = tables.read_raw_tick_table(batch.sparkSession, folder).where(F.col("_kafka_offset") >= lowest)
+            rows = rows.join(there.select(*position), position, "left_anti")
+        tables.write_raw_tick_table(rows, folder, "append")
+
+    return write
 
 
 def start_archive_query(
@@ -123,23 +136,13 @@ def start_archive_query(
     *,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append every decodable tick after the start marks to a raw tick table.
+    """Append every decodable tick after the start marks to the raw tick table in ``folder``.
 
-    Spark's file sink commits each micro-batch exactly once through its
-    metadata log, so restarts and replays neither lose nor repeat rows.
+    No tick is too late: a partition may lag behind the others by any time.
     """
-    ticks = decode_ticks(messages, dedupe=False).withWatermark("_timestamp", "1 hour")
-    ticks = ticks.dropDuplicatesWithinWatermark(["_partition", "_offset"])
-    from candlewright.operators.sizing import bounded_broadcast
-
-    joined = ticks.join(bounded_broadcast(marks), "_partition", "left")
-    new = joined.where(F.col("_mark").isNull() | (F.col("_offset") > F.col("_mark"))).drop("_mark")
-    rows = tables.raw_tick_table_rows(new)
+    new = after_archive_marks(decode_ticks(messages, dedupe=False), marks)
     return (
-        rows.writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy(*tables.RAW_TICK_TABLE_PARTITIONS)
-        .option("path", folder)
+        new.writeStream.foreachBatch(archive_batch_writer(folder))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from candlewright.functions.ordering import arrival_key
 from candlewright.plans import decode_jobs
 from candlewright.plans import reference_sql as ref
 from candlewright.sources.topics import decode_candles, decode_ticks, quarantine_ticks
@@ -133,3 +135,37 @@ def test_decoded_and_quarantined_cover_every_message_once(spark):
     bad = quarantine_ticks(msgs).select("_partition", "_offset")
     assert good.count() + bad.count() == distinct
     assert good.join(bad, ["_partition", "_offset"]).count() == 0
+
+
+@pytest.mark.parametrize(
+    "payload",
+    [
+        b'{"source": 5, "symbol": "A", "mid": 1.0, "dateTime": "2026-01-20T10:00:00.000"}',
+        b'{"source": "S", "symbol": true, "mid": 1.0, "dateTime": "2026-01-20T10:00:00.000"}',
+        b'{"source": "S", "symbol": "A", "mid": "NaN", "dateTime": "2026-01-20T10:00:00.000"}',
+        b"{'source': 'S', 'symbol': 'A', 'mid': 1.0, 'dateTime': '2026-01-20T10:00:00.000'}",
+        b'{"source": "S", "symbol": "A", "mid": 1.0, "dateTime": "2026-01-20T10:00:00.000"} tail',
+        b'{"source": "S", "symbol": "A", "mid": 1.0, "dateTime": "2026-01-20T10:00:00.000"}, {"a": 1}',
+        b'{"source": "S\xff", "symbol": "A", "mid": 1.0, "dateTime": "2026-01-20T10:00:00.000"}',
+    ],
+)
+def test_payloads_that_are_not_one_typed_object_are_malformed(spark, payload):
+    # Deliberately wrong payloads, made up for the test; the last row is right.
+    good = tick_payload("S", "A", 1.0, "2026-01-20 10:00:00")
+    rows = messages(spark, [(payload, 0, 1, "2026-01-20 10:00:01"), (good, 0, 2, "2026-01-20 10:00:02")])
+    assert [r["_offset"] for r in decode_ticks(rows).collect()] == [2]
+    assert [(r["_offset"], r["reason"]) for r in quarantine_ticks(rows).collect()] == [(1, "malformed")]
+
+
+def test_candle_payload_with_a_number_for_text_is_rejected(spark):
+    good = candle_payload("S", "A", "2026-01-20 10:00:00", "2026-01-20 10:01:00", 1.0, 1.0, 1.0, 1.0, 1)
+    rows = messages(spark, [(good, 0, 1, "2026-01-20 10:00:01", "bars_1minute"),
+                            (good.replace(b'"SMB": "A"', b'"SMB": 7'), 0, 2, "2026-01-20 10:00:02", "bars_1minute")])
+    assert [r["_offset"] for r in decode_candles(rows).collect()] == [1]
+
+
+def test_times_far_from_today_keep_their_order(spark):
+    times = ["0001-01-01 00:00:00", "1969-12-31 23:59:59.999", "1970-01-01 00:00:00", "2026-01-01 00:00:00", "9999-12-31 00:00:00"]
+    df = spark.createDataFrame([(t, i) for i, t in enumerate(times)], "t string, i long")
+    key = arrival_key(F.col("t").cast("timestamp"), F.lit(99_999), F.lit(10**15 - 1))
+    assert [r["i"] for r in df.select("i", key.alias("k")).where("k is not null").orderBy("k").collect()] == list(range(5))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from candlewright.plans import decode_jobs
@@ -18,3 +20,17 @@ def test_table_setup_creates_replaces_and_drops(spark):
     assert out["stock_ticks"]["rows"] == spark.read.parquet(d + "/loaded_ticks.parquet").count()
     names = {t.name for t in spark.catalog.listTables("desk_test")}
     assert "raw_ticks" not in names and "stock_ticks" in names
+
+
+def test_empty_text_survives_partition_folders(spark):
+    from candlewright.operators.loads import high_water_mark
+    from candlewright.sources import tables
+    from candlewright.sources.topics import decode_ticks
+    from tests.builders import messages, tick_payload
+
+    rows = messages(spark, [(tick_payload("", "", 1.0, "2026-01-20 10:00:00"), 0, 1, "2026-01-20 10:00:01")])
+    path = tempfile.mkdtemp(prefix="empty-text-") + "/ticks"
+    tables.write_tick_table(tables.tick_table_rows(decode_ticks(rows)), path)
+    table = tables.read_tick_table(spark, path)
+    assert [(r["source"], r["symbol"]) for r in table.collect()] == [("", "")]
+    assert high_water_mark(table.limit(0)).select(F.unix_micros("high_water_mark")).first()[0] == 0
