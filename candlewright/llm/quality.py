@@ -133,7 +133,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _features(texts: DataFrame) -> np.ndarray:
     """Features of a bounded sample, brought to the driver."""
     found = texts.select("text").mapInArrow(_measure, "features array<double>").toPandas()["features"]
-    return np.array(found.tolist()).reshape(len(found), -1)
+    return np.array(found.tolist())
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
