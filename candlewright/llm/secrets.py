@@ -30,7 +30,7 @@ KINDS = ("assign", "access", "hex", "tagged")
 
 FIT_DOCUMENTS = 20_000
 """Documents whose pattern matches teach the tagger: those with the smallest hashes of doc_id."""
-FIT_STRETCHES = 8_000
+FIT_STRETCHES = 4_000
 STRETCH = 9
 NEIGHBOUR_BUCKETS = 1024
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -110,7 +110,7 @@ def tag_scores(model: Tagger, x: np.ndarray, near: np.ndarray) -> np.ndarray:
     return x @ model.shape + model.nearby[0][near[..., 0]] + model.nearby[1][near[..., 1]]
 
 
-def fit_tagger(x: np.ndarray, near: np.ndarray, tags: np.ndarray, steps: int = 250) -> Tagger:
+def fit_tagger(x: np.ndarray, near: np.ndarray, tags: np.ndarray, steps: int = 100) -> Tagger:
     """Maximise the likelihood of the tags of stretches of equal length; forward and backward sums over all at once."""
     n, length, width = x.shape
     params = [np.zeros((width, 3)), np.zeros((2, NEIGHBOUR_BUCKETS, 3)), np.zeros((3, 3))]
