@@ -26,8 +26,8 @@ LEFT_WORDS = PASSAGE_WORDS - ANCHOR_WORDS
 NEIGHBOURS = 8
 """Documents compared on either side: the one with the longest common part to the right may share less to the left."""
 
-SUFFIX = "suffix binary, before binary, doc_id long, place int"
-FOUND = "doc_id long, start int, end int, other_id long, suffix binary, before binary, place int"
+SUFFIX = "suffix binary, before binary, doc_id long, places array<int>"
+FOUND = "doc_id long, start int, end int, other_id long, suffix binary, before binary, places array<int>"
 
 
 def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +58,10 @@ def shared_anchors(docs: DataFrame) -> Broadcast[np.ndarray]:
 
 
 def _suffixes(shared) -> Callable:
-    """A row per shared anchor: the fifty words from it on and the forty before it, backwards, as 16-bit hashes."""
+    """A row per shared anchor: the fifty words from it on and the forty before it, backwards, as 16-bit hashes.
+
+    Where a document repeats itself, equal anchors are one row with several places.
+    """
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
@@ -71,10 +74,18 @@ def _suffixes(shared) -> Callable:
             sides = []
             for place in (at[:, None] + np.arange(PASSAGE_WORDS), at[:, None] - 1 - np.arange(LEFT_WORDS)):
                 inside = (place >= first[:, None]) & (place < last[:, None])
-                side = np.where(inside, short[np.clip(place, 0, max(len(short) - 1, 0))], 0).astype(">u2")
-                sides.append(pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * place.shape[1]), len(at), [None, pa.py_buffer(side.tobytes())]).cast(pa.binary()))
-            ids = batch.column("doc_id").take(pa.array(words.text[at]))
-            yield pa.RecordBatch.from_arrays([*sides, ids, pa.array((at - first).astype(np.int32))], ["suffix", "before", "doc_id", "place"])
+                sides.append(np.where(inside, short[np.clip(place, 0, max(len(short) - 1, 0))], 0).astype(">u2"))
+            text = words.text[at].astype(">u4").view(">u2").reshape(len(at), 2)
+            rows = np.ascontiguousarray(np.hstack([text, *sides])).view(f"V{4 + 2 * (PASSAGE_WORDS + LEFT_WORDS)}").ravel()
+            _, one, which = np.unique(rows, return_index=True, return_inverse=True)
+            places = pa.array((at - first)[np.argsort(which, kind="stable")].astype(np.int32))
+            places = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.bincount(which, minlength=len(one)))], pa.int32()), places)
+            sides = [
+                pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * x.shape[1]), len(one), [None, pa.py_buffer(x[one].tobytes())]).cast(pa.binary())
+                for x in sides
+            ]
+            ids = batch.column("doc_id").take(pa.array(words.text[at[one]]))
+            yield pa.RecordBatch.from_arrays([*sides, ids, places], ["suffix", "before", "doc_id", "places"])
 
     return suffixes
 
@@ -91,28 +102,35 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def match_neighbours(rows: pa.Table, new: np.ndarray) -> pa.Table:
     """Passages that the rows marked ``new`` share with the nearest rows of other documents on either side."""
-    ids, place = rows.column("doc_id").to_numpy(), rows.column("place").to_numpy()
+    ids, places = rows.column("doc_id").to_numpy(), rows.column("places").combine_chunks()
     right, left = _hashes(rows.column("suffix"), PASSAGE_WORDS), _hashes(rows.column("before"), LEFT_WORDS)
     change = np.flatnonzero(ids[1:] != ids[:-1]) + 1
     run = np.searchsorted(change, np.arange(len(ids)), side="right")
     bounds = np.r_[0, change, len(ids)]
-    out = []
+    # All passages of a row hold its anchor, so together they are one stretch.
+    start, end, partner = (np.zeros(len(ids), np.int64) for _ in range(3))
     for step in (*range(-NEIGHBOURS, 0), *range(1, NEIGHBOURS + 1)):
         me = np.flatnonzero(new & (run + step >= 0) & (run + step <= len(change)))
         other = bounds[run[me] + step] if step > 0 else bounds[run[me] + step + 1] - 1
         me, other = me[ids[me] != ids[other]], other[ids[me] != ids[other]]
         after, before = _common(right[me], right[other]), _common(left[me], left[other])
         long = after + before >= PASSAGE_WORDS
-        me, other = me[long], other[long]
-        out.append((ids[me], place[me] - before[long], place[me] + after[long], ids[other]))
-    found = [np.concatenate(x) for x in zip(*out)]
-    return pa.table([found[0], found[1].astype(np.int32), found[2].astype(np.int32), found[3]], ["doc_id", "start", "end", "other_id"])
+        me = me[long]
+        start[me] = np.minimum(start[me], -before[long])
+        end[me] = np.maximum(end[me], after[long])
+        partner[me] = ids[other[long]]
+    if isinstance(places, pa.ChunkedArray):
+        places = pa.concat_arrays(places.chunks) if places.num_chunks else pa.array([], places.type)
+    of = np.repeat(np.arange(len(ids)), places.value_lengths().to_numpy(zero_copy_only=False))
+    at, hit = places.flatten().to_numpy(zero_copy_only=False), (end > start)[of]
+    at, of = at[hit], of[hit]
+    return pa.table([ids[of], (at + start[of]).astype(np.int32), (at + end[of]).astype(np.int32), partner[of]], ["doc_id", "start", "end", "other_id"])
 
 
 def _output(found: pa.Table, border: pa.Table) -> Iterator[pa.RecordBatch]:
     """Passages, and rows at the border of a task's share, in one layout."""
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("other_id", pa.int64()),
-                        ("suffix", pa.binary()), ("before", pa.binary()), ("place", pa.int32())])
+                        ("suffix", pa.binary()), ("before", pa.binary()), ("places", pa.list_(pa.int32()))])
     for part in (found, border):
         columns = [part.column(f.name).cast(f.type) if f.name in part.column_names else pa.nulls(part.num_rows, f.type) for f in schema]
         yield from pa.table(columns, schema=schema).combine_chunks().to_batches()
@@ -160,9 +178,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = text_rows(docs).where("doc_id is not null")
     suffixes = docs.mapInArrow(_suffixes(shared_anchors(docs)), SUFFIX)
-    order = ["suffix", "before", "doc_id", "place"]
+    order = ["suffix", "before", "doc_id"]
     found = keep(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, FOUND), "passages")
-    border = found.where("start is null").select(*order).repartition(1).sortWithinPartitions(*order)  # a few rows per task
+    border = found.where("start is null").select(*order, "places").repartition(1).sortWithinPartitions(*order)  # a few rows per task
     spans = "doc_id long, start int, end int, other_id long"
     found = found.where("start is not null").select("doc_id", "start", "end", "other_id").unionByName(border.mapInArrow(_border_neighbours, spans))
 
