@@ -80,23 +80,25 @@ def maximal_segments(at: list[int], gains: list[float], wear: list[float]) -> li
     ``at`` are the positions with positive scores ``gains``; ``wear`` is the sum
     of everything between the previous such position and this one.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, running sum before and after
+    # First, last, running sum before and after, and the nearest earlier segment with a lower sum before it:
+    # following these links instead of every segment keeps the scan linear.
+    found: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for place, gain, loss in zip(at, gains, wear):
         total += loss
         first, before, after = place, total, total + gain
         total = after
-        while found:
-            below = len(found) - 1
-            passed = []
+        below = len(found) - 1
+        while True:
             while below >= 0 and found[below][2] >= before:
-                below -= 1
+                below = found[below][4]
             if below < 0 or found[below][3] >= after:
                 break
-            first, before = found[below][0], found[below][2]
-            del found[below:], passed
-        found.append((first, place, before, after))
-    return [(first, last, after - before) for first, last, before, after in found]
+            first, _, before, _, lower = found[below]
+            del found[below:]
+            below = lower
+        found.append((first, place, before, after, below))
+    return [(first, last, after - before) for first, last, before, after, _ in found]
 
 
 def features(evidence: np.ndarray, level: float) -> np.ndarray:
