@@ -4,7 +4,9 @@ Only suffixes that begin at anchors are sorted: in every stretch of fifty words
 the ten-word run with the smallest hash is an anchor, so equal passages have
 equal anchors.  Neighbours in the sorted order share the longest beginnings;
 each is compared with the nearest ones of other documents, to the right from the
-anchor and to the left of it.
+anchor and to the left of it.  Where an anchor is so common that documents
+further away could share more to its left, the few stretches left open are
+looked up among all documents.
 """
 
 from __future__ import annotations
@@ -18,16 +20,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewright.llm.tables import hash_filter, keep, may_hold, read, text_rows
-from candlewright.llm.words import Words, runs_of, slices, split_words
+from candlewright.llm.words import Words, expand, mix, runs_of, slices, split_words
 
 PASSAGE_WORDS = 50
 ANCHOR_WORDS = 10
 LEFT_WORDS = PASSAGE_WORDS - ANCHOR_WORDS
 NEIGHBOURS = 8
-"""Documents compared on either side: the one with the longest common part to the right may share less to the left."""
+"""Documents compared on either side.  What those beyond could add is settled by ``shared_windows``."""
 
 SUFFIX = "suffix binary, before binary, doc_id long, places array<int>"
-FOUND = "doc_id long, start int, end int, other_id long, suffix binary, before binary, places array<int>"
+FOUND = "doc_id long, start int, end int, other_id long, key long, suffix binary, before binary, places array<int>"
+SPANS = "doc_id long, start int, end int, other_id long, key long"
 
 
 def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +46,24 @@ def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return at, runs[at]
 
 
+def short_hashes(words: Words) -> np.ndarray:
+    """16 bits for each word; 0 stands for the end of a text."""
+    return np.maximum((words.hashes >> np.uint64(48)).astype(np.uint16), 1)
+
+
+def window_keys(short: np.ndarray) -> np.ndarray:
+    """Hash of every fifty consecutive words along the last axis, put together from runs of 1, 2, 4 ... words."""
+    run, size, done = short.astype(np.uint64), 1, 0
+    out = np.zeros(short.shape, np.uint64)
+    while size <= PASSAGE_WORDS:
+        factor = np.uint64(pow(0x9E3779B97F4A7C15, size, 1 << 64))
+        if PASSAGE_WORDS & size:
+            out = out[..., : max(run.shape[-1] - done, 0)] * factor + run[..., done:]
+            done += size
+        run, size = run[..., :-size] * factor + run[..., size:], size * 2
+    return mix(out)
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = split_words(batch.column("text"))
@@ -70,7 +91,7 @@ def _suffixes(shared) -> Callable:
             at, runs = anchors(words)
             at = at[may_hold(bits, runs)]
             first, last = words.first[words.text[at]], words.first[words.text[at] + 1]
-            short = np.maximum((words.hashes >> np.uint64(48)).astype(np.uint16), 1)  # 0 stands for the end of the text
+            short = short_hashes(words)
             sides = []
             for place in (at[:, None] + np.arange(PASSAGE_WORDS), at[:, None] - 1 - np.arange(LEFT_WORDS)):
                 inside = (place >= first[:, None]) & (place < last[:, None])
@@ -91,7 +112,7 @@ def _suffixes(shared) -> Callable:
 
 
 def _hashes(column: pa.ChunkedArray, n: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, n)
+    return np.frombuffer(b"".join(column.to_pylist()), ">u2").reshape(-1, n)
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -101,19 +122,28 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def match_neighbours(rows: pa.Table, new: np.ndarray) -> pa.Table:
-    """Passages that the rows marked ``new`` share with the nearest rows of other documents on either side."""
+    """Passages that the rows marked ``new`` share with the nearest rows of other documents on either side.
+
+    Result rows with a key are not passages yet, but windows of fifty words that
+    a row further away might share.
+    """
     ids, places = rows.column("doc_id").to_numpy(), rows.column("places").combine_chunks()
     right, left = _hashes(rows.column("suffix"), PASSAGE_WORDS), _hashes(rows.column("before"), LEFT_WORDS)
     change = np.flatnonzero(ids[1:] != ids[:-1]) + 1
     run = np.searchsorted(change, np.arange(len(ids)), side="right")
     bounds = np.r_[0, change, len(ids)]
     # All passages of a row hold its anchor, so together they are one stretch.
-    start, end, partner = (np.zeros(len(ids), np.int64) for _ in range(3))
+    start, end, partner, reach = (np.zeros(len(ids), np.int64) for _ in range(4))
     for step in (*range(-NEIGHBOURS, 0), *range(1, NEIGHBOURS + 1)):
         me = np.flatnonzero(new & (run + step >= 0) & (run + step <= len(change)))
         other = bounds[run[me] + step] if step > 0 else bounds[run[me] + step + 1] - 1
-        me, other = me[ids[me] != ids[other]], other[ids[me] != ids[other]]
-        after, before = _common(right[me], right[other]), _common(left[me], left[other])
+        after = _common(right[me], right[other])
+        # Rows not compared, behind the nearest of this run or beyond the last run, share at most as much to the right.
+        more = (np.diff(bounds)[run[me] + step] > 1) | (abs(step) == NEIGHBOURS)
+        reach[me] = np.maximum(reach[me], np.where(more, after, 0))
+        apart = ids[me] != ids[other]
+        me, other, after = me[apart], other[apart], after[apart]
+        before = _common(left[me], left[other])
         long = after + before >= PASSAGE_WORDS
         me = me[long]
         start[me] = np.minimum(start[me], -before[long])
@@ -121,15 +151,38 @@ def match_neighbours(rows: pa.Table, new: np.ndarray) -> pa.Table:
         partner[me] = ids[other[long]]
     if isinstance(places, pa.ChunkedArray):
         places = pa.concat_arrays(places.chunks) if places.num_chunks else pa.array([], places.type)
-    of = np.repeat(np.arange(len(ids)), places.value_lengths().to_numpy(zero_copy_only=False))
-    at, hit = places.flatten().to_numpy(zero_copy_only=False), (end > start)[of]
-    at, of = at[hit], of[hit]
-    return pa.table([ids[of], (at + start[of]).astype(np.int32), (at + end[of]).astype(np.int32), partner[of]], ["doc_id", "start", "end", "other_id"])
+    counts, all_places = places.value_lengths().to_numpy(zero_copy_only=False), places.flatten().to_numpy(zero_copy_only=False)
+    firsts = np.cumsum(counts) - counts
+
+    def spans(row: np.ndarray, low: np.ndarray, high: np.ndarray, partner: pa.Array, key: pa.Array) -> pa.Table:
+        """A span around every place of each row."""
+        each = np.repeat(np.arange(len(row)), counts[row])
+        at = all_places[expand(firsts[row], counts[row])]
+        columns = [ids[row[each]], (at + low[each]).astype(np.int32), (at + high[each]).astype(np.int32), partner.take(pa.array(each)), key.take(pa.array(each))]
+        return pa.table(columns, ["doc_id", "start", "end", "other_id", "key"])
+
+    hit = np.flatnonzero(end > start)
+    passages = spans(hit, start[hit], end[hit], pa.array(partner[hit]), pa.nulls(len(hit), pa.int64()))
+    row, before, keys = open_windows(right, left, start, end, reach)
+    return pa.concat_tables([passages, spans(row, -before, PASSAGE_WORDS - before, pa.nulls(len(row), pa.int64()), pa.array(keys.view(np.int64)))])
+
+
+def open_windows(right: np.ndarray, left: np.ndarray, start: np.ndarray, end: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Windows around anchors that exceed the passage found and share no more than ``reach`` words to the right: row, words before the anchor, key."""
+    row = np.flatnonzero(reach >= ANCHOR_WORDS)
+    before = np.arange(LEFT_WORDS + 1)
+    after = PASSAGE_WORDS - before
+    column = lambda x: x[row][:, None]
+    fits = (before <= column((left != 0).sum(axis=1))) & (after <= column(np.minimum((right != 0).sum(axis=1), reach)))
+    fits &= (before > -column(start)) | (after > column(end))
+    at, before = np.nonzero(fits)
+    keys = window_keys(np.hstack([left[row][:, ::-1], right[row]]))
+    return row[at], before, keys[at, LEFT_WORDS - before]
 
 
 def _output(found: pa.Table, border: pa.Table) -> Iterator[pa.RecordBatch]:
     """Passages, and rows at the border of a task's share, in one layout."""
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("other_id", pa.int64()),
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("other_id", pa.int64()), ("key", pa.int64()),
                         ("suffix", pa.binary()), ("before", pa.binary()), ("places", pa.list_(pa.int32()))])
     for part in (found, border):
         columns = [part.column(f.name).cast(f.type) if f.name in part.column_names else pa.nulls(part.num_rows, f.type) for f in schema]
@@ -163,7 +216,25 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _border_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _neighbours(batches):
-        yield batch.select(["doc_id", "start", "end", "other_id"]).filter(pa.compute.is_valid(batch.column("start")))
+        yield batch.select(["doc_id", "start", "end", "other_id", "key"]).filter(pa.compute.is_valid(batch.column("start")))
+
+
+def shared_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Those of the ``windows`` left open that another document holds, as passages."""
+    bits = hash_filter(windows, "key")
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = split_words(batch.column("text"))
+            keys = window_keys(short_hashes(words))
+            at = np.flatnonzero(may_hold(bits.value, keys))
+            at = at[at + PASSAGE_WORDS <= words.first[words.text[at] + 1]]
+            ids = batch.column("doc_id").take(pa.array(words.text[at]))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[at].view(np.int64)), ids], ["key", "doc_id"])
+
+    held = docs.mapInArrow(holders, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    met = windows.select("key", "doc_id", "start", "end").join(held.where("a <> b"), "key")
+    return met.select("doc_id", "start", "end", F.when(F.col("a") == F.col("doc_id"), F.col("b")).otherwise(F.col("a")).alias("other_id"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -181,8 +252,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     order = ["suffix", "before", "doc_id"]
     found = keep(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, FOUND), "passages")
     border = found.where("start is null").select(*order, "places").repartition(1).sortWithinPartitions(*order)  # a few rows per task
-    spans = "doc_id long, start int, end int, other_id long"
-    found = found.where("start is not null").select("doc_id", "start", "end", "other_id").unionByName(border.mapInArrow(_border_neighbours, spans))
+    found = found.where("start is not null").select("doc_id", "start", "end", "other_id", "key")
+    found = found.unionByName(keep(border.mapInArrow(_border_neighbours, SPANS), "border-passages"))
+    found = found.where("key is null").drop("key").unionByName(shared_windows(docs, found.where("key is not null")))
 
     by_start = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))

@@ -93,18 +93,34 @@ def test_benchmark_hits_equal_brute_force(spark, texts, index_bytes):
     assert decontaminate.find_benchmark_text(docs, benchmark.limit(0)).where("size(hits) > 0").count() == 0
 
 
-def test_repeated_passages_equal_brute_force(spark, texts):
+def repeated_words(texts):
+    """Every word (text, position) in fifty words that another text holds as well."""
     seen = {}
     for i, text in enumerate(texts):
         w = words(text)
         for at in range(len(w) - 49):
             seen.setdefault(tuple(w[at : at + 50]), []).append((i, at))
-    want = {(i, p) for places in seen.values() if len({i for i, _ in places}) > 1 for i, at in places for p in range(at, at + 50)}
+    return {(i, p) for places in seen.values() if len({i for i, _ in places}) > 1 for i, at in places for p in range(at, at + 50)}
+
+
+def test_repeated_passages_equal_brute_force(spark, texts):
     found = repeated_passages.repeated_passages(documents(spark, texts)).collect()
-    assert {(r["doc_id"], p) for r in found for p in range(r["start"], r["end"])} == want
+    assert {(r["doc_id"], p) for r in found for p in range(r["start"], r["end"])} == repeated_words(texts)
     assert all(r["doc_id"] not in r["other_ids"] for r in found)
 
 
+def test_passages_of_two_documents_around_a_common_line(spark):
+    # Thirty documents hold a whole line; two hold half of it, after words that only these two share.
+    rng, texts = random.Random(8), []
+    for _ in range(8):
+        line, lead = prose(rng, 60), prose(rng, 35)
+        half = " ".join(line.split()[:25])
+        texts += [f"{prose(rng, 45)} {line} {prose(rng, 5)}" for _ in range(30)]
+        texts += [f"{prose(rng, 9)} {lead} {half} {first} {prose(rng, 40)}" for first in ("a", "zz")]
+    found = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r["doc_id"], p) for r in found for p in range(r["start"], r["end"])} == repeated_words(texts)
+
+
 def test_personal_data_patterns_keep_every_match(spark):
     # Addresses and numbers are made up for the test.
     texts = ["é write to a.b@c-d.example.com_x@y.z or +1 (555) 010-9999.", "4111 1111 1111 1111 and 4111-1111-1111-1112, 10.0.0.256 1.2.3.4.5.6.7.8",
