@@ -94,6 +94,7 @@ def merge_grain(spark: SparkSession, root: str, grain: str, log: DataFrame, stag
     takes every version.  Only the days the updates touch are rewritten.
     """
     path = tables.candle_table_path(root, grain)
+    tables.finish_swaps(spark, path, tables.CANDLE_TABLE_PARTITIONS)
     if tables.table_exists(spark, path):
         target = tables.read_candle_table(spark, path, grain)
     else:

@@ -95,14 +95,16 @@ def table_setup(spark: SparkSession, tables_dir: str, namespace: str | None = No
     """Creates, replaces and drops the namespace, tick tables and candle tables.
 
     Tables are external Parquet tables under the run folder, registered in
-    the session catalog; an explicit ``namespace`` overrides the default.
-    The stored candles become one table per grain and the loaded ticks the
-    tick table.  The raw tick table is created if missing, replaced, and
-    finally dropped with its data.  Returns each remaining table with its
-    row count as the catalog reports it.
+    the session catalog.  They go to a new namespace of this run unless an
+    explicit ``namespace`` says otherwise.  The stored candles become one
+    table per grain and the loaded ticks the tick table; registering them
+    replaces entries of these names, not the files behind them.  A raw tick
+    table is created, replaced and dropped with its data, but one that was
+    there before is left alone.  Returns each table made with its row count
+    as the catalog reports it.
     """
     root = run_dir(spark, "table_setup")
-    ns = tables.setup_namespace(spark, namespace or "market_data", os.path.join(root, "warehouse"))
+    ns = tables.setup_namespace(spark, namespace or os.path.basename(root).replace("-", "_"), os.path.join(root, "warehouse"))
     stored = table(spark, tables_dir, "stored_candles")
     created = []
     for g in CHANGELOG_GRAINS:
@@ -120,11 +122,10 @@ def table_setup(spark: SparkSession, tables_dir: str, namespace: str | None = No
     spark.sql(f"MSCK REPAIR TABLE `{ns}`.`stock_ticks`")
     created.append("stock_ticks")
     raw = f"`{ns}`.`raw_ticks`"
-    ddl = f"({RAW_TICK_DDL}) USING parquet PARTITIONED BY (event_date, symbol)"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {raw} {ddl}")
-    spark.sql(f"DROP TABLE IF EXISTS {raw}")
-    spark.sql(f"CREATE TABLE {raw} {ddl}")
-    spark.sql(f"DROP TABLE IF EXISTS {raw}")
+    if not spark.catalog.tableExists(raw):
+        for _ in ("create", "replace"):
+            spark.sql(f"CREATE TABLE {raw} ({RAW_TICK_DDL}) USING parquet PARTITIONED BY (event_date, symbol)")
+            spark.sql(f"DROP TABLE {raw}")
     counts = [spark.table(f"`{ns}`.`{name}`").groupBy().count().select(
         F.lit(ns).alias("namespace"), F.lit(name).alias("table"), F.col("count").alias("rows")) for name in created]
     out = counts[0]

@@ -6,14 +6,16 @@ or a source with a trailing space is its own partition), so tables are read
 back with an explicit schema instead of inferring partition types.
 
 Upserts rewrite only the partitions they touch: the merged rows of those
-partitions are first written to a staging folder, then swapped in with
-dynamic partition overwrite, so the table is never read and overwritten by
-the same job.
+partitions are first written to a folder inside the table that readers skip,
+then swapped in with dynamic partition overwrite.  A run that stops in
+mid-swap leaves that folder behind, and the next upsert finishes the swap
+before it reads the table.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,10 @@ MINUTE_BAR_COLUMNS = [
     "_kafka_timestamp",
 ]
 
+SWAP_PREFIX = "_swap-"
+"""Folders within a table that hold merged partitions until they are in place."""
+SWAPPED = "_SWAPPED"
+
 _TICK_FIELDS = {f.name: f.dataType for f in TICK_TABLE_SCHEMA.fields}
 _CANDLE_FIELDS = {f.name: f.dataType for f in STORED_CANDLE_SCHEMA.fields}
 _EXTRA_FIELDS = {
@@ -73,10 +79,14 @@ def read_table(spark: SparkSession, path: str, columns: list[str], partitions: l
     return spark.read.schema(schema).parquet(path).withColumns(texts)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as it wants it."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
@@ -189,6 +199,21 @@ def read_candle_table(spark: SparkSession, path: str, grain: str | None = None)
     return df.withColumn("grain", F.lit(grain)) if grain is not None else df
 
 
+def finish_swaps(spark: SparkSession, path: str, partitions: list[str]) -> None:
+    """Swap in the partitions that an interrupted upsert had staged as a whole.
+
+    Call it before reading a table to decide what to merge: partitions may be
+    missing until then.  Replacing the whole table removes staged folders too.
+    """
+    if not table_exists(spark, path):
+        return
+    fs, hpath = _file_system(spark, path)
+    for folder in sorted(f.getPath().toString() for f in fs.listStatus(hpath) if f.getPath().getName().startswith(SWAP_PREFIX)):
+        if table_exists(spark, f"{folder}/_SUCCESS") and not table_exists(spark, f"{folder}/{SWAPPED}"):
+            write_partitioned(spark.read.parquet(folder), path, partitions, "overwrite_touched")
+            fs.create(_file_system(spark, f"{folder}/{SWAPPED}")[1]).close()
+
+
 def upsert_partitions(
     spark: SparkSession,
     path: str,
@@ -207,8 +232,10 @@ def upsert_partitions(
     (cutting the lineage back to the table), and the merged rows are swapped
     in with dynamic partition overwrite.  ``replace(target, updates)`` gives
     the merged rows; by default an update replaces the row with its key.
-    Running it again with the same updates changes nothing.
+    Running it again with the same updates changes nothing, also after a run
+    that stopped half way.  One run at a time may write a table.
     """
+    finish_swaps(spark, path, partitions)
     staged_updates = os.path.join(staging, "updates")
     updates.write.mode("overwrite").parquet(staged_updates)
     updates = spark.read.parquet(staged_updates)
@@ -225,9 +252,11 @@ def upsert_partitions(
         merged = kept.unionByName(updates.select(*target.columns))
     else:
         merged = replace(in_touched, updates)
-    staged = os.path.join(staging, "merged")
-    merged.write.mode("overwrite").parquet(staged)
+    staged = f"{path.rstrip('/')}/{SWAP_PREFIX}{uuid.uuid4().hex}"
+    merged.write.parquet(staged)
     writer(spark.read.parquet(staged), path, "overwrite_touched")
+    fs, hpath = _file_system(spark, staged)
+    fs.delete(hpath, True)
 
 
 def upsert_candle_table(spark: SparkSession, path: str, updates: DataFrame, staging: str) -> None:
@@ -249,3 +278,8 @@ def setup_namespace(spark: SparkSession, namespace: str | None, location: str |
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`{loc}")
     return ns
+
+
+def drop_namespace(spark: SparkSession, namespace: str, *, with_tables: bool = False) -> None:
+    """Drop a namespace; one that still holds tables only if ``with_tables`` says so."""
+    spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` {'CASCADE' if with_tables else 'RESTRICT'}")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +71,26 @@ def test_scheduled_merge_golden(spark):
     assert _merge(spark, root, None, log) == want  # a second run changes nothing
 
 
+def test_merge_reruns_after_a_crash_in_mid_swap(spark, monkeypatch):
+    root = run_dir(spark, "merge-crash")
+    os.makedirs(root)
+    log = _changelog(spark, VERSIONS)
+    write = tables.write_partitioned
+
+    def crash(df, path, partitions, mode):
+        if mode == "overwrite_touched":  # the old day is gone and the new one not yet in place
+            for day in glob.glob(path + "/window_date=*"):
+                shutil.rmtree(day)
+            raise OSError("executor lost")
+        write(df, path, partitions, mode)
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(tables, "write_partitioned", crash)
+        _merge(spark, root, TARGET, log)
+    again = _merge(spark, root, None, log)
+    assert again == [("A", "10:04", 5.0, 2), ("A", "10:05", 8.0, 3), ("A", "10:06", 9.0, 1), ("B", "10:02", 49.0, 1), ("B", "10:03", 50.0, 1)]
+
+
 def test_merge_into_missing_table_loads_everything(spark):
     root = run_dir(spark, "merge-empty")
     os.makedirs(root)

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from candlewright.plans import decode_jobs
+from candlewright.sources import tables
 from tests.conftest import data_dir
 
 
@@ -20,11 +21,15 @@ def test_table_setup_creates_replaces_and_drops(spark):
     assert out["stock_ticks"]["rows"] == spark.read.parquet(d + "/loaded_ticks.parquet").count()
     names = {t.name for t in spark.catalog.listTables("desk_test")}
     assert "raw_ticks" not in names and "stock_ticks" in names
+    spark.sql("CREATE TABLE desk_test.raw_ticks (symbol string) USING parquet")
+    decode_jobs.table_setup(spark, d, namespace="desk_test")
+    assert spark.catalog.tableExists("desk_test.raw_ticks")  # one that was there before stays
+    tables.drop_namespace(spark, "desk_test", with_tables=True)
+    assert not spark.catalog.databaseExists("desk_test")
 
 
 def test_empty_text_survives_partition_folders(spark):
     from candlewright.operators.loads import high_water_mark
-    from candlewright.sources import tables
     from candlewright.sources.topics import decode_ticks
     from tests.builders import messages, tick_payload
 
