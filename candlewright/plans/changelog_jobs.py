@@ -14,7 +14,7 @@ from candlewright.operators.candles import TICK_CANDLE_INPUT, candles, rollup
 from candlewright.operators.changelog import rank_versions, latest_versions, version_stats
 from candlewright.operators.merge import lookback, low_water_marks, newest_updates
 from candlewright.plans.common import changelog, table, ticks
-from candlewright.schemas import CANDLE_COLUMNS, DECODED_CANDLE_COLUMNS
+from candlewright.schemas import CANDLE_COLUMNS, CANDLE_KEY, DECODED_CANDLE_COLUMNS
 from candlewright.session import run_dir
 from candlewright.sources import tables
 
@@ -225,3 +225,25 @@ def filled_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.filled_series(
         stored(spark, tables_dir), SERIES_GRAIN, SERIES_SOURCE, SERIES_SYMBOL, SERIES_START, SERIES_END
     )
+
+
+def stored_candle_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each grain's candle table after correcting it from the ticks themselves.
+
+    The stored candles are first loaded into one table per grain.  Candles
+    recomputed from the ticks are added where none is stored and replace those
+    that hold no more ticks; other stored candles stay, since the topic no
+    longer has all their ticks.  Only the days that change are rewritten.
+    """
+    root = run_dir(spark, "stored_candle_repair")
+    _load_grain_tables(spark, stored(spark, tables_dir), root)
+    key = ["grain", *CANDLE_KEY]
+    known = _read_grain_tables(spark, root).select(*key, F.col("volume").alias("stored_volume"))
+    better = recomputed_changelog_grains(spark, tables_dir).join(known, key, "left")
+    better = better.where(F.col("stored_volume").isNull() | (F.col("volume") >= F.col("stored_volume")))
+    staged = os.path.join(root, "_staging", "better")
+    better.select(*STORED_TABLE_COLUMNS).write.parquet(staged)
+    for g in CHANGELOG_GRAINS:
+        updates = spark.read.parquet(staged).where(F.col("grain") == g)
+        tables.upsert_candle_table(spark, tables.candle_table_path(root, g), updates, os.path.join(root, "_staging", g))
+    return _read_grain_tables(spark, root)

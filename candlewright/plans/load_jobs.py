@@ -147,3 +147,20 @@ def candles_all_grains_from_archive(spark: SparkSession, tables_dir: str) -> Dat
 
     minute = loads.archive_candles(table(spark, tables_dir, "archived_ticks"), "1minute", keep_keys=True)
     return write_all_grains(spark, minute, run_dir(spark, "candles_all_grains_from_archive"))
+
+
+def tick_table_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tick table with every message up to its newest arrival time once.
+
+    Ticks that the recurring load skipped are added and those it loaded again
+    are dropped; rows that the topic no longer holds stay as they are.
+    """
+    loaded = table(spark, tables_dir, "loaded_ticks").select(*tables.TICK_TABLE_COLUMNS)
+    mark = loaded.agg(F.max(F.unix_micros("_kafka_timestamp"))).first()[0]
+    arrived = ticks(spark, tables_dir).where(F.col("_timestamp") <= F.timestamp_micros(F.lit(mark).cast("long")))
+    arrived = tables.tick_table_rows(arrived).select(*tables.TICK_TABLE_COLUMNS)
+    held = arrived.distinct().toDF(*(f"held_{c}" for c in tables.TICK_TABLE_COLUMNS))
+    same = [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in tables.TICK_TABLE_COLUMNS]
+    path = os.path.join(run_dir(spark, "tick_table_repair"), "ticks")
+    tables.write_tick_table(arrived.unionByName(loaded.join(held, same, "left_anti")), path, "overwrite")
+    return tables.read_tick_table(spark, path).drop("event_date")

@@ -722,3 +722,50 @@ SELECT time,
        coalesce(volume, 0) AS volume, volume IS NULL AS filled
 FROM carried WHERE time IS NOT NULL ORDER BY time
 """
+
+STORED_CANDLE_REPAIR_SQL = TICKS_CTE + """
+, tk AS (
+    SELECT '1minute' AS grain, * FROM (""" + candles_sql("1minute") + """)
+    UNION ALL SELECT '10minute', * FROM (""" + candles_sql("10minute") + """)
+    UNION ALL SELECT '1hour', * FROM (""" + candles_sql("1hour") + """)
+    UNION ALL SELECT '1day', * FROM (""" + candles_sql("1day") + """)
+), st AS (
+    SELECT * REPLACE (timezone('UTC', window_start_ts) AS window_start_ts, timezone('UTC', window_end_ts) AS window_end_ts)
+    FROM stored_candles
+)
+SELECT window_start_ts, window_end_ts, source, symbol, open, high, low, close, volume, grain FROM st
+WHERE NOT EXISTS (FROM tk WHERE tk.grain = st.grain AND tk.source = st.source AND tk.symbol = st.symbol
+                  AND tk.window_start_ts = st.window_start_ts AND tk.volume >= st.volume)
+UNION ALL
+SELECT window_start_ts, window_end_ts, source, symbol, open, high, low, close, volume, grain FROM tk
+WHERE NOT EXISTS (FROM st WHERE tk.grain = st.grain AND tk.source = st.source AND tk.symbol = st.symbol
+                  AND tk.window_start_ts = st.window_start_ts AND tk.volume < st.volume)
+"""
+
+TICK_TABLE_REPAIR_SQL = TICKS_CTE + ", " + LOADED_SQL + f"""
+, arrived AS (
+    SELECT {TICK_COLUMNS_SQL}, _timestamp AS _kafka_timestamp FROM ticks
+    WHERE _timestamp <= (SELECT max(_kafka_timestamp) FROM loaded)
+), counted AS (
+    SELECT *, row_number() OVER (PARTITION BY {TICK_COLUMNS_SQL}, _kafka_timestamp) AS n FROM loaded
+)
+SELECT * FROM arrived
+UNION ALL
+SELECT * EXCLUDE (n) FROM (SELECT * FROM counted EXCEPT SELECT a.*, c.n FROM (SELECT DISTINCT * FROM arrived) a, (SELECT DISTINCT n FROM counted) c)
+"""
+
+SYMBOL_CORRELATIONS_SQL = TICKS_CTE + """
+, ranked AS (
+    SELECT symbol, date_trunc('hour', date_time) AS h, mid, row_number() OVER (
+        PARTITION BY symbol, date_trunc('hour', date_time)
+        ORDER BY date_time DESC, _timestamp DESC, _partition DESC, _offset DESC) AS n
+    FROM ticks WHERE mid > 0
+), returns AS (
+    SELECT a.symbol, a.h, ln(a.mid / b.mid) AS r
+    FROM ranked a JOIN ranked b ON a.symbol = b.symbol AND a.h = b.h + INTERVAL 1 HOUR WHERE a.n = 1 AND b.n = 1
+)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS hours,
+       CASE WHEN max(a.r) > min(a.r) AND max(b.r) > min(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM returns a JOIN returns b ON a.h = b.h AND a.symbol < b.symbol
+GROUP BY a.symbol, b.symbol HAVING count(*) >= 2
+"""

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from candlewright.plans import decode_jobs
+from candlewright.plans import changelog_jobs, decode_jobs, load_jobs, report_jobs
+from candlewright.plans import reference_sql as ref
 from candlewright.sources import tables
-from tests.conftest import data_dir
+from tests.conftest import assert_matches_sql, data_dir
 
 
 def test_table_setup_creates_replaces_and_drops(spark):
@@ -39,3 +41,16 @@ def test_empty_text_survives_partition_folders(spark):
     table = tables.read_tick_table(spark, path)
     assert [(r["source"], r["symbol"]) for r in table.collect()] == [("", "")]
     assert high_water_mark(table.limit(0)).select(F.unix_micros("high_water_mark")).first()[0] == 0
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (changelog_jobs.stored_candle_repair, ref.STORED_CANDLE_REPAIR_SQL),
+        (load_jobs.tick_table_repair, ref.TICK_TABLE_REPAIR_SQL),
+        (report_jobs.symbol_correlations, ref.SYMBOL_CORRELATIONS_SQL),
+    ],
+)
+def test_repairs_and_correlations_match_sql(spark, job, sql):
+    d = data_dir("odd")
+    assert_matches_sql(job(spark, d), d, sql, job.__name__)
