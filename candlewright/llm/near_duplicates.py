@@ -10,7 +10,7 @@ Jaccard similarity, and throwing costs little more than reading the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from candlewright.llm.components import connected_components
 from candlewright.llm.tables import keep, read, split_by_id, text_rows
-from candlewright.llm.words import mix, shingles, slices, split_words
+from candlewright.llm.words import expand, mix, shingles, slices, split_words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -28,6 +28,8 @@ BAND_ROWS = 6
 """21 bands of 6 coordinates: a pair at similarity 0.8 shares a band with probability 0.998."""
 MARGIN = 0.13
 """Beyond this distance from the threshold (over 3.5 standard errors) a signature's estimate decides alone."""
+SLOTS = 1 << 20
+"""Size of the table that counts how common runs of words are."""
 
 
 def dart_signatures(keys: np.ndarray, weights: np.ndarray, owner: np.ndarray, n: int, k: int = COORDINATES) -> np.ndarray:
@@ -129,15 +131,118 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every occurrence of a run of five words as an element of its own, and the text of each: so overlaps are those of plain sets."""
+    keys, counts, owner = weighted_shingles(texts)
+    counts = counts.astype(np.int64)
+    layer = expand(np.zeros(len(keys), np.int64), counts).astype(np.uint64)
+    return mix(np.repeat(keys, counts) + layer * np.uint64(0x9E3779B97F4A7C15)), np.repeat(owner, counts)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(SLOTS, np.int64)
+    for batch in slices(batches):
+        total += np.bincount((_elements(batch.column("text"))[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+    at = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["slot", "n"])
+
+
+def _prefixes(common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rarest elements of each text: as many as must hold one in common with any similar text that is no shorter or no longer."""
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            keys, owner = _elements(batch.column("text"))
+            order = np.lexsort((keys, common.value[(keys % np.uint64(SLOTS)).astype(np.int64)], owner))
+            keys, owner = keys[order], owner[order]
+            size = np.bincount(owner, minlength=batch.num_rows)
+            place = expand(np.zeros(batch.num_rows, np.int64), size)
+            first = np.flatnonzero(place <= size[owner] * (1 - SIMILARITY) + 1e-6)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(owner[first])), pa.array(keys[first].view(np.int64)), pa.array(size[owner[first]]), pa.array(place[first])],
+                ["doc_id", "key", "size", "place"],
+            )
+
+    return prefixes
+
+
+def similar_candidates(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every pair of documents of different classes that can reach the threshold: a, b.
+
+    Two sets with a large enough overlap share one of their first elements in any
+    common order; with rare elements first, few others do.  Rarity is counted in a
+    table of fixed size, which affects the number of candidates only.
+    """
+    counts = docs.mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(SLOTS, np.int64)
+    common[counts.column("slot").to_numpy()] = counts.column("n").to_numpy()
+    common = docs.sparkSession.sparkContext.broadcast(common)
+    rows = docs.mapInArrow(_prefixes(common), "doc_id long, key long, size long, place long").join(classes, "doc_id")
+    rows = keep(rows, "prefixes")
+    # Elements within one class, as those of many near copies are, can't join anything.
+    open_keys = rows.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high").select("key")
+    rows = rows.join(open_keys, "key")
+    short = rows.where(F.col("place") <= F.col("size") * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6)
+    short = short.select("key", *(F.col(c).alias(f"s_{c}") for c in ("doc_id", "class_id", "size", "place")))
+    overlap = (F.col("size") + F.col("s_size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    met = rows.join(short, "key").where(
+        (F.col("class_id") != F.col("s_class_id"))
+        & (F.col("s_size") <= F.col("size"))
+        & (F.col("size") - F.col("place") >= overlap)
+        & (F.col("s_size") - F.col("s_place") >= overlap)
+    )
+    return met.select(F.greatest("doc_id", "s_doc_id").alias("a"), F.least("doc_id", "s_doc_id").alias("b")).distinct()
+
+
+def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes (doc_id, class_id) after links a-b between documents."""
+    if links.isEmpty():
+        return classes
+    for c in ("a", "b"):
+        links = links.join(classes.select(F.col("doc_id").alias(c), F.col("class_id").alias(f"c{c}")), c)
+    merged = connected_components(links.select(F.col("ca").alias("a"), F.col("cb").alias("b")))
+    merged = merged.select(F.col("node").alias("class_id"), F.col("component").alias("joined"))
+    return keep(classes.join(merged, "class_id", "left").select("doc_id", F.coalesce("joined", "class_id").alias("class_id")), "classes")
+
+
+def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs a-b whose documents are in different classes."""
+    for c in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("doc_id").alias(c), F.col("class_id").alias(f"c{c}")), c)
+    return pairs.where("ca <> cb").drop("ca", "cb")
+
+
+def _link(offers: DataFrame, classes: DataFrame, distinct: DataFrame, docs: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The classes after ``known`` links and those of the offered pairs a-b that are similar enough, and these pairs.
+
+    Signatures decide where they can, texts where they can't and the documents are still apart.
+    """
+    side = lambda c: distinct.select(F.col("doc_id").alias(c), F.col("signature").alias(f"s{c}"))
+    judged = offers.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb")
+    judged = keep(judged.mapInArrow(_estimate, "a long, b long, similarity double").where(F.col("similarity") >= SIMILARITY - MARGIN), "offers")
+    sure = judged.where(F.col("similarity") >= SIMILARITY + MARGIN).select("a", "b")
+    classes = _merge(classes, sure.unionByName(known) if known else sure)
+    unsure = keep(_apart(judged.where(F.col("similarity") < SIMILARITY + MARGIN).select("a", "b"), classes), "unsure")
+    named = unsure.select(F.col("a").alias("doc_id")).unionByName(unsure.select(F.col("b").alias("doc_id"))).distinct()
+    texts = split_by_id(docs, named)[0]
+    for c in ("a", "b"):
+        unsure = unsure.join(texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"t{c}")), c)
+    checked = unsure.select("a", "b", "ta", "tb").mapInArrow(_compare, "a long, b long, similarity double")
+    checked = keep(checked.where(F.col("similarity") >= SIMILARITY).select("a", "b"), "checked")
+    return _merge(classes, checked), sure.unionByName(checked)
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per doc_id: its class, the smallest doc_id it is linked to directly or through others.
 
     Documents link when the weighted Jaccard similarity of their five-word runs
     is 0.8 or more.  Documents with equal signatures, which copies have, count as
     one from the start.  Each bucket of a band offers links to one member, a
-    different one in each band, so a group of n near copies costs n links per
-    band, not all its pairs.  Links that the signatures can't decide are checked
-    on the texts.
+    different one in each band, and then to the member that gained most links, so
+    a group of n near copies costs n links per band, not all its pairs.  Documents
+    of buckets that still hold several classes are joined on their rarest runs,
+    which leaves out no similar pair.  Links that the signatures can't decide are
+    checked on the texts.
 
     A text of fewer than five words is one run; a text without words (null and
     empty ones) is alone in its class.  Rows that repeat a doc_id count as one
@@ -147,6 +252,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     docs = text_rows(docs).where("doc_id is not null")
     signed = keep(docs.mapInArrow(_sign, "doc_id long, signature binary"), "signatures")
     distinct = keep(signed.where("signature is not null").groupBy("signature").agg(F.min("doc_id").alias("doc_id")), "distinct")
+    copies = signed.join(distinct.withColumnRenamed("doc_id", "first"), "signature").where("doc_id <> first")
+    copies = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    classes = signed.select("doc_id", F.col("doc_id").alias("class_id")).distinct()
 
     bands = distinct.select("doc_id", "signature").mapInArrow(_bands, "doc_id long, band int, bucket long")
     # Exclusive or with a number drawn per band reorders the ids, so that each band picks its own member.
@@ -157,35 +265,26 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         .where("n > 1")
         .select("band", "bucket", F.col("hub").bitwiseXOR(turn).alias("hub"))
     )
-    offers = bands.join(hubs, ["band", "bucket"]).where("doc_id <> hub")
-    offers = offers.select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
-    side = lambda c: distinct.select(F.col("doc_id").alias(c), F.col("signature").alias(f"s{c}"))
-    judged = offers.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb")
-    judged = keep(judged.mapInArrow(_estimate, "a long, b long, similarity double").where(F.col("similarity") >= SIMILARITY - MARGIN), "offers")
-
-    copies = signed.join(distinct.withColumnRenamed("doc_id", "first"), "signature").where("doc_id <> first")
-    sure = judged.where(F.col("similarity") >= SIMILARITY + MARGIN).select("a", "b")
-    sure = connected_components(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).unionByName(sure))
-    unsure = judged.where(F.col("similarity") < SIMILARITY + MARGIN).select("a", "b")
-    for c in ("a", "b"):
-        label = sure.select(F.col("node").alias(c), F.col("component").alias(f"c{c}"))
-        unsure = unsure.join(label, c, "left").withColumn(f"c{c}", F.coalesce(f"c{c}", c))
-    unsure = keep(unsure.where("ca <> cb"), "unsure")
-    named = unsure.select(F.col("a").alias("doc_id")).unionByName(unsure.select(F.col("b").alias("doc_id"))).distinct()
-    texts = split_by_id(docs, named)[0]
-    for c in ("a", "b"):
-        unsure = unsure.join(texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"t{c}")), c)
-    checked = unsure.select(F.col("ca").alias("a"), F.col("cb").alias("b"), "ta", "tb")
-    checked = checked.mapInArrow(_compare, "a long, b long, similarity double").where(F.col("similarity") >= SIMILARITY)
-    merged = connected_components(checked.select("a", "b"))
-
-    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("joined"))
-    classes = sure.join(merged, "component", "left").select("node", F.coalesce("joined", "component").alias("class_id"))
-    lone = merged.join(sure.select(F.col("node").alias("component")), "component", "left_anti")
-    classes = classes.unionByName(lone.select(F.col("component").alias("node"), F.col("joined").alias("class_id")))
-    found = signed.select("doc_id").distinct().join(classes, F.col("doc_id") == F.col("node"), "left")
-    found = found.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
-    return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    pairs = lambda hubs, members: members.join(hubs, ["band", "bucket"]).where("doc_id <> hub").select(
+        F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")
+    ).distinct()
+    classes, links = _link(pairs(hubs, bands), classes, distinct, docs, copies)
+
+    def unsettled() -> DataFrame:
+        """Members of the buckets that hold several classes."""
+        members = bands.join(classes, "doc_id")
+        mixed = members.groupBy("band", "bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
+        return members.join(mixed.select("band", "bucket"), ["band", "bucket"]).select("band", "bucket", "doc_id")
+
+    members = keep(unsettled(), "members")
+    gained = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("gained"))
+    hubs = members.join(gained, "doc_id").groupBy("band", "bucket").agg(F.max(F.struct("gained", "doc_id"))["doc_id"].alias("hub"))
+    classes, _ = _link(_apart(pairs(hubs, members), classes), classes, distinct, docs)
+
+    left = keep(unsettled().select("doc_id").distinct(), "left")
+    texts = split_by_id(docs, left)[0].join(left, "doc_id", "left_semi")
+    classes, _ = _link(similar_candidates(texts, classes), classes, distinct, docs)
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -61,6 +61,25 @@ def test_near_duplicate_classes_equal_brute_force(spark, texts):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_edited_copies_meet_through_their_original(spark):
+    """Made-up texts: 1,000 copies at about 0.85 to one original and 0.73 to one another; and a pair among pages of one template."""
+    rng = random.Random(8)
+    original = prose(rng, 300).split()
+    copies = []
+    for i in range(1000):
+        copy = list(original)
+        for at in range(5 + i % 20, 300, 60):
+            copy[at] = f"edit{i}x{at}"
+        copies.append(" ".join(copy))
+    template = prose(rng, 240)
+    pages = [f"{template} {prose(rng, 50)}" for _ in range(300)]
+    twin = pages[150].rsplit(" ", 12)[0] + " " + prose(rng, 12)
+    texts = copies[:500] + [" ".join(original)] + copies[500:] + pages + [twin]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert {found[i] for i in range(1001)} == {0}
+    assert {i: c for i, c in found.items() if i > 1000 and c != i} == {1301: 1151}
+
+
 def test_signatures_agree_as_often_as_weighted_sets_overlap():
     keys = np.arange(1, 41, dtype=np.uint64)
     a, b = np.full(40, 1.5), np.r_[np.full(20, 1.5), np.full(20, 0.5)]
