@@ -24,7 +24,7 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-IDENTIFIER = r"(?<![\p{L}0-9])(?=[A-Za-z]{0,6}[0-9])[A-Za-z0-9]++(?:[-./:_][A-Za-z0-9]++)*+"
+IDENTIFIER = r"(?<![\p{L}0-9])(?=[A-Za-z]{0,6}[-./:_]?[0-9])[A-Za-z0-9]++(?:[-./:_][A-Za-z0-9]++)*+"
 """Anything that may be an identifier: words with an early digit, and what hangs on them."""
 MARKS = {"email": "@", "phone": "+"}
 IDENTIFIER_CHARACTERS = 6
@@ -119,8 +119,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data in every document row: doc_id and spans (kind, start, end exclusive, in characters).
 
     Matches of the fixed patterns always stay.  Kind "context" adds identifiers
-    introduced by a credible pattern; a pattern also goes by the identifier's
-    form.  Null text is empty.  Rows equal in doc_id and text get equal results.
+    introduced by a credible pattern: the words before it, whatever its form, or
+    these words with identifiers of one form.  Null text is empty.  Rows equal in doc_id and text get equal results.
     """
     docs = text_rows(docs).withColumn("row", F.xxhash64("text"))
     spans = docs.withColumn("spans", pattern_spans(F.col("text"))).withColumn("others", match_spans(F.col("text"), IDENTIFIER))
@@ -131,7 +131,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = keep(spans.select("doc_id", "row", "spans", things.alias("things")), "personal")
 
     each = found.select("doc_id", "row", F.explode("things").alias("t")).select("doc_id", "row", "t.t.*", F.explode("t.contexts").alias("context"))
-    each = each.where("context <> ''").withColumn("pattern", F.concat_ws("|", "context", _shape(F.col("match"))))
+    each = each.where("context <> ''").withColumn("pattern", F.explode(F.array("context", F.concat_ws("|", "context", _shape(F.col("match"))))))
     patterns = credible_patterns(each.select("pattern", F.col("match").alias("thing"), "seed"))
     added = each.where("not seed").join(patterns, "pattern")
     added = added.groupBy("doc_id", "row").agg(F.array_sort(F.collect_set(F.struct(F.lit("context").alias("kind"), "start", "end"))).alias("added"))
