@@ -162,7 +162,7 @@ class Canvas:
 
     def put(self, text: str, apart: bool = False) -> None:
         if self.owed and not self.empty:
-            self.parts.append("\n" * self.owed)
+            self.parts.append("\n" * (self.owed - self.parts[-1].endswith("\n")))  # preformatted text may end its own line
         elif apart and not self.empty and not self.owed:
             self.parts.append(" ")
         self.parts.append(text)
@@ -187,7 +187,7 @@ def _rows(table: Node) -> Iterator[Node]:
                 todo += reversed(node.children)
 
 
-def _draw_table(table: Node, canvas: Canvas) -> None:
+def _draw_table(table: Node, canvas: Canvas, pre: bool) -> None:
     """Captions, then one line per row with the cells of a column starting at the same place.
 
     A cell of several lines, as in tables used for layout, is written in full
@@ -202,7 +202,7 @@ def _draw_table(table: Node, canvas: Canvas) -> None:
             if isinstance(cell, str) and not cell.strip() or isinstance(cell, Node) and hidden(cell):
                 continue
             own = Canvas(canvas.depth + 1)
-            draw(cell.children if isinstance(cell, Node) and cell.name in ("td", "th") else [cell], own)
+            draw(cell.children if isinstance(cell, Node) and cell.name in ("td", "th") else [cell], own, pre)
             span = cell.attributes.get("colspan", "1") if isinstance(cell, Node) else "1"
             cells += [own.text()] + [""] * (min(int(span), 1000) - 1 if span.isascii() and span.isdigit() and span != "0" else 0)
         rows.append(cells)
@@ -220,19 +220,22 @@ def _draw_table(table: Node, canvas: Canvas) -> None:
                 canvas.put(part)
 
 
-def draw(nodes: list, canvas: Canvas) -> None:
+def draw(nodes: list, canvas: Canvas, pre: bool = False) -> None:
     """Write the visible text of nodes and all below them, in order; no recursion but into table cells."""
-    todo = [(n, 0, None) for n in reversed(nodes)]  # a node with the lists around it and its mark; or line breaks owed after a block
+    todo = [(n, 0, None, pre) for n in reversed(nodes)]  # a node with the lists around it, its mark and whether white space counts; or line breaks owed after a block
     while todo:
-        node, depth, mark = todo.pop()
+        node, depth, mark, pre = todo.pop()
         if isinstance(node, int):
             canvas.lines(node)
         elif isinstance(node, str):
-            canvas.write(html.unescape(node)) if mark != "pre" else canvas.put(html.unescape(node).strip("\n")) if node.strip() else None
+            if not pre:
+                canvas.write(html.unescape(node))
+            elif node:
+                canvas.put(html.unescape(node), canvas.space)
         elif hidden(node):
             continue
         elif node.name == "br":
-            canvas.lines(min(canvas.owed + 1, 2))
+            canvas.put("\n") if pre else canvas.lines(min(canvas.owed + 1, 2))
         elif node.name == "img":
             canvas.write(node.attributes.get("alt", ""))
         else:
@@ -240,21 +243,25 @@ def draw(nodes: list, canvas: Canvas) -> None:
             gap = 2 if node.name in SPACED and not (depth and node.name in ("ul", "ol")) else 1
             if block:
                 canvas.lines(gap)
-                todo.append((gap, 0, None))
+                todo.append((gap, 0, None, pre))
             if node.name == "table" and canvas.depth < NESTED_TABLES:
-                _draw_table(node, canvas)
+                _draw_table(node, canvas, pre)
                 continue
             if node.name == "li":
                 canvas.put("  " * max(depth - 1, 0) + (mark or "*"))
                 canvas.space = True
             inner, number = depth + (node.name in ("ul", "ol", "menu", "dir")), 0
-            below = []
-            for child in node.children:
-                own = "pre" if node.name == "pre" or mark == "pre" else None
+            below, children = [], node.children
+            if node.name in ("pre", "textarea"):
+                pre = True
+                if children and isinstance(children[0], str):
+                    children = [re.sub(r"^\r?\n", "", children[0]), *children[1:]]
+            for child in children:
+                own = None
                 if node.name == "ol" and isinstance(child, Node) and child.name == "li":
                     number += 1
                     own = f"{number}."
-                below.append((child, inner, own))
+                below.append((child, inner, own, pre))
             todo += reversed(below)
 
 

@@ -54,6 +54,12 @@ def test_page_layout(spark):
     assert got[0] == want and got[1] == got[2] == "" and got[6] == "deep" and len(got) == len(odd) + 1
 
 
+def test_preformatted_text_keeps_its_white_space():
+    page = "<p>Code:<pre>\n<span>def</span> <span>foo</span>():\n<span>    return 1</span>\n\n<i>x</i><br><ul><li>y</ul></pre><p>end"
+    assert visible_text(page) == "Code:\n\ndef foo():\n    return 1\n\nx\n\n* y\n\nend"
+    assert visible_text("<pre>a\n</pre>b") == "a\n\nb"
+
+
 def test_segments_are_maximal():
     scores = [4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5]  # a textbook sequence with three maximal segments
     at = [i for i, s in enumerate(scores) if s > 0]
