@@ -27,7 +27,10 @@ SPACE = re.compile(r"[ \t\n\r\f]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 """Elements whose content is text up to their end tag."""
-UNSEEN = frozenset("head script style template noscript noembed noframes iframe object svg math select datalist audio video canvas textarea title".split())
+UNSEEN = frozenset(
+    "head script style template noscript noembed noframes iframe object datalist audio video canvas title "
+    "annotation annotation-xml desc defs metadata symbol".split()
+)
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table caption tbody td tfoot th thead tr ul".split()
@@ -39,7 +42,8 @@ CLOSED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
-    "option": ({"option"}, {"select"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option"}, {"select"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
@@ -119,6 +123,8 @@ def parse(page: str) -> Node:
             close(ends, limits)
         node = Node(name, _attributes(rest))
         open_[-1].children.append(node)
+        if text.endswith("/>") and (name in ("svg", "math") or names_open["svg"] or names_open["math"]):
+            continue  # only drawings and formulas have elements that end themselves
         if name in RAW:
             end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
             node.children.append(page[at : end.start() if end else len(page)])
@@ -145,6 +151,22 @@ def hidden(node: Node) -> bool:
     )
 
 
+def shown_options(select: Node) -> list[Node]:
+    """The chosen options; of a menu without a choice the first one that can be chosen."""
+    options, todo = [], list(reversed(select.children))
+    while todo:
+        node = todo.pop()
+        if isinstance(node, Node) and not hidden(node):
+            if node.name == "option":
+                options.append(node)
+            else:
+                todo += reversed(node.children)
+    chosen = [o for o in options if "selected" in o.attributes]
+    if "multiple" in select.attributes:
+        return chosen
+    return chosen[-1:] or [o for o in options if "disabled" not in o.attributes][:1]
+
+
 class Canvas:
     """Lines of text in the making: collapses white space and keeps count of the line breaks owed."""
 
@@ -238,8 +260,11 @@ def draw(nodes: list, canvas: Canvas, pre: bool = False) -> None:
             canvas.put("\n") if pre else canvas.lines(min(canvas.owed + 1, 2))
         elif node.name == "img":
             canvas.write(node.attributes.get("alt", ""))
+        elif node.name == "select":
+            for option in reversed(shown_options(node)):
+                todo += [(" ", 0, None, False), (option, 0, None, False), (" ", 0, None, False)]
         else:
-            block = node.name in BLOCKS
+            block = node.name in BLOCKS or node.name == "text"  # a label in a drawing has a place of its own
             gap = 2 if node.name in SPACED and not (depth and node.name in ("ul", "ol")) else 1
             if block:
                 canvas.lines(gap)

@@ -60,6 +60,14 @@ def test_preformatted_text_keeps_its_white_space():
     assert visible_text("<pre>a\n</pre>b") == "a\n\nb"
 
 
+def test_formulas_drawings_and_form_fields_are_visible():
+    page = """<p>Let <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></semantics></math> hold.
+      <p>Size <select><option>S<option selected>M<option>L</select> or <select><optgroup label=a><option>one<option>two</select>!
+      <p>Note: <textarea>\nfirst  line\n second &amp; last</textarea>
+      <svg><title>no</title><desc>no</desc><defs><text>no</text></defs><defs/><path d="M0 0"/><text>North</text><text>South</text></svg>"""
+    assert visible_text(page) == "Let x=2 hold.\n\nSize M or one !\n\nNote: first  line\n second & last\nNorth\nSouth"
+
+
 def test_segments_are_maximal():
     scores = [4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5]  # a textbook sequence with three maximal segments
     at = [i for i, s in enumerate(scores) if s > 0]
