@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewright.llm.tables import hash_filter, keep, may_hold, read, text_rows
+from candlewright.llm.tables import hash_filter, keep, may_hold, read, split_by_id, text_rows
 from candlewright.llm.words import Words, expand, mix, runs_of, slices, split_words
 
 PASSAGE_WORDS = 50
@@ -237,13 +237,53 @@ def shared_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
     return met.select("doc_id", "start", "end", F.when(F.col("a") == F.col("doc_id"), F.col("b")).otherwise(F.col("a")).alias("other_id"))
 
 
+def _stretch_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of fifty words within the ``spans`` of each text: a row each."""
+    for batch in slices(batches):
+        words = split_words(batch.column("text"))
+        keys = window_keys(short_hashes(words))
+        spans = batch.column("spans")
+        text = np.repeat(np.arange(batch.num_rows), spans.value_lengths().to_numpy(zero_copy_only=False))
+        low, high = (spans.flatten().field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("start", "end"))
+        high = np.minimum(high, np.diff(words.first)[text])  # another row of the same doc_id may be shorter
+        counts = np.maximum(high - low - PASSAGE_WORDS + 1, 0)
+        at = np.unique(expand(words.first[text] + low, counts))
+        ids = batch.column("doc_id").take(pa.array(words.text[at]))
+        yield pa.RecordBatch.from_arrays([pa.array(keys[at].view(np.int64)), ids, pa.array((at - words.first[words.text[at]]).astype(np.int32))], ["key", "doc_id", "start"])
+
+
+def occurrences(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The passages in the stretches ``found`` (doc_id, start, end), named by where they occur first."""
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    texts = split_by_id(docs, spans.select("doc_id"))[0].join(spans, "doc_id")
+    windows = keep(texts.mapInArrow(_stretch_windows, "key long, doc_id long, start int").distinct(), "windows")
+    firsts = windows.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+    firsts = firsts.where(F.col("first.doc_id") < F.col("last")).select("key", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start"))
+    # First occurrences of consecutive windows are one passage.
+    in_order = Window.partitionBy("first_id").orderBy("first_start")
+    begins = F.when(F.col("first_start") - F.lag("first_start").over(in_order) == 1, None).otherwise(F.col("first_start"))
+    firsts = firsts.withColumn("begins", begins).withColumn("begins", F.last("begins", ignorenulls=True).over(in_order))
+    met = windows.join(firsts, "key").withColumn("shift", F.col("start") - F.col("first_start"))
+    group = ["doc_id", "first_id", "begins", "shift"]
+    run = F.col("start") - F.row_number().over(Window.partitionBy(*group).orderBy("start"))
+    met = met.withColumn("run", run).groupBy(*group, "run").agg(F.min("start").alias("start"), (F.max("start") + PASSAGE_WORDS).alias("end"))
+    return met.select(
+        "doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"),
+        F.concat_ws(":", "first_id", "begins").alias("passage_id"),
+        ((F.col("doc_id") == F.col("first_id")) & (F.col("shift") == 0)).alias("kept"),
+    )
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Stretches of documents that consist of passages shared with other documents.
+    """Every occurrence of the passages that several documents share.
 
     A passage is 50 or more consecutive words, equal but for case and
-    punctuation.  Result, one row per stretch: doc_id, start and end (word
-    positions, end exclusive), n_words, other_ids (documents met as
-    neighbours, not all that share a passage of it).
+    punctuation.  Result, one row per occurrence: doc_id, start and end (word
+    positions, end exclusive), n_words, passage_id (doc_id and start of the
+    passage's first occurrence) and kept (true for that occurrence alone).  A
+    document that holds a part of a passage counts as an occurrence of it.
+    Occurrences may overlap.  Every word of a row that is not kept also stands in
+    an earlier occurrence, so removing all these rows leaves each text once.
     Repeats within one document don't count.  Null, empty and shorter texts and
     rows without doc_id give no rows; rows that repeat a doc_id are one document.
     """
@@ -256,12 +296,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     found = found.unionByName(keep(border.mapInArrow(_border_neighbours, SPANS), "border-passages"))
     found = found.where("key is null").drop("key").unionByName(shared_windows(docs, found.where("key is not null")))
 
-    by_start = Window.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    found = found.groupBy("doc_id", "start", "end").agg(F.min("other_id").alias("a"), F.max("other_id").alias("b"))
-    found = found.withColumn("new", F.when(F.col("start") <= reached, 0).otherwise(1)).withColumn("part", F.sum("new").over(by_start))
-    found = found.groupBy("doc_id", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("a").alias("a"), F.collect_set("b").alias("b"))
-    return found.select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), F.array_sort(F.array_union("a", "b")).alias("other_ids"))
+    return occurrences(docs, found.select("doc_id", "start", "end"))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,7 +125,20 @@ def repeated_words(texts):
 def test_repeated_passages_equal_brute_force(spark, texts):
     found = repeated_passages.repeated_passages(documents(spark, texts)).collect()
     assert {(r["doc_id"], p) for r in found for p in range(r["start"], r["end"])} == repeated_words(texts)
-    assert all(r["doc_id"] not in r["other_ids"] for r in found)
+    assert Counter(r["passage_id"] for r in found if r["kept"]) == Counter({r["passage_id"] for r in found})
+    assert all(len({r["doc_id"] for r in found if r["passage_id"] == p}) > 1 for p in {r["passage_id"] for r in found})
+
+
+def test_passages_name_all_their_occurrences_and_keep_one(spark):
+    rng = random.Random(4)
+    one, two = prose(rng, 60), prose(rng, 70)
+    own = lambda i, n: " ".join(f"own{i}" for _ in range(n))
+    texts = [f"{own(i, 9)} {one} {own(i, 9)}" for i in range(40)] + [f"{two} {own(i, i - 37)} {one}" for i in (40, 42)]
+    found = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    rows = sorted((r["passage_id"], r["doc_id"], r["start"], r["end"], r["kept"]) for r in found)
+    assert rows == [("0:9", i, 9, 69, i == 0) for i in range(40)] + [("0:9", 40, 73, 133, False), ("0:9", 41, 75, 135, False)] + [
+        ("40:0", 40, 0, 70, True), ("40:0", 41, 0, 70, False)
+    ]
 
 
 def test_passages_of_two_documents_around_a_common_line(spark):
