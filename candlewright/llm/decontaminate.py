@@ -16,10 +16,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewright.llm.tables import map_rows, read, text_rows
+from candlewright.llm.tables import hash_filter, keep, map_rows, may_hold, read, text_rows
 from candlewright.llm.words import Words, expand, runs_of, slices, split_words
 
 WINDOW_WORDS = 10
@@ -157,53 +157,81 @@ def _matcher(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     return match
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window of every text with one hash: a row each."""
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every shingle of every window of the items, with its place in the window and the window's words: a row each."""
     for batch in slices(batches):
         words = split_words(batch.column("text"))
-        start, length = windows_of(words)
-        lengths = np.unique(length)
-        for n, run in _sized(words.hashes, lengths).items():
-            own = start[length == n]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("name").take(pa.array(words.text[own])), pa.array(run[own].view(np.int64)), pa.array(np.full(len(own), n, np.int32))],
-                ["name", "window", "length"],
-            )
+        window, offset, hashes, start, length = _window_shingles(words)
+        flat = pa.array(words.hashes[expand(start[window], length[window])].view(np.int64))
+        content = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length[window])], pa.int32()), flat)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("name").take(pa.array(words.text[start[window]])), pa.array(hashes.view(np.int64)), pa.array(offset.astype(np.int32)), content],
+            ["name", "shingle", "place", "words"],
+        )
 
 
-def _places(sizes: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Every run of the given numbers of words of every document: a row each."""
+def _document_shingles(shared, sizes: list[int], around: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The documents' shingles that a filter lets through: a row each, with the words ``around`` it, or one for each document."""
+    reach = WINDOW_WORDS - 1
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch.column("text"))
-            place = np.arange(len(words.hashes)) - words.first[words.text]
-            for n, run in _sized(words.hashes, np.array(sizes)).items():
-                fits = np.flatnonzero(place + n <= np.diff(words.first)[words.text])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").take(pa.array(words.text[fits])), pa.array(run[fits].view(np.int64)),
-                     pa.array(np.full(len(fits), n, np.int32)), pa.array(place[fits].astype(np.int32))],
-                    ["row", "window", "length", "start"],
-                )
-
-    return places
+            first, last = words.first[words.text], words.first[words.text + 1]
+            for n, hashes in _sized(words.hashes, np.array(sizes)).items():
+                at = np.flatnonzero(may_hold(shared.value, hashes) & (np.arange(len(hashes)) + n <= last))
+                if not around:
+                    at = at[np.unique(np.stack([words.text[at].astype(np.uint64), hashes[at]]), axis=1, return_index=True)[1]]
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64))], ["shingle"])
+                    continue
+                for part in np.array_split(at, len(at) // 50_000 + 1):
+                    place = part[:, None] + np.arange(-reach, reach + 1)
+                    inside = (place >= first[part][:, None]) & (place < last[part][:, None])
+                    near = np.where(inside, words.hashes[np.clip(place, 0, max(len(words.hashes) - 1, 0))], 0).astype(np.uint64).view(np.int64)
+                    near = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * (2 * reach + 1), pa.int32()), pa.array(near.ravel()))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("row").take(pa.array(words.text[part])), pa.array(hashes[part].view(np.int64)), pa.array((part - first[part]).astype(np.int32)), near],
+                        ["row", "shingle", "at", "near"],
+                    )
+
+    return run
+
+
+def _row_key(text: Column) -> Column:
+    """What tells rows apart here: rows of equal text have equal hits."""
+    return F.md5(F.coalesce(text, F.lit("")))
 
 
 def _join_by_shuffle(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The same for a benchmark too large to send around: windows meet in a shuffle join.  Hits are single words here."""
-    wanted = items.mapInArrow(_windows, "name string, window long, length int").distinct()
-    sizes = [r[0] for r in wanted.select("length").distinct().collect()]  # at most ten numbers
-    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    found = rows.select("row", "text").distinct().mapInArrow(_places(sizes), "row long, window long, length int, start int")
-    found = found.join(wanted, ["window", "length"])
-    names = found.groupBy("row").agg(F.array_sort(F.collect_set("name")).alias("items"))
-    hit = found.select("row", F.explode(F.sequence("start", F.expr("start + length - 1"))).alias("start")).distinct()
+    """The same for a benchmark too large to send around: the index is a table.  Hits are single words here.
+
+    As in the small index, each window is listed under the shingle that the fewest
+    documents hold, and documents meet it there.
+    """
+    sizes = list(range(1, SHINGLE_WORDS + 1))
+    rows = docs.withColumn("row", _row_key(F.col("text")))
+    shingles = keep(items.distinct().mapInArrow(_item_shingles, "name string, shingle long, place int, words array<long>").distinct(), "item-shingles")
+    spread = docs.select("text").mapInArrow(_document_shingles(hash_filter(shingles, "shingle"), sizes, False), "shingle long")
+    spread = spread.groupBy("shingle").agg(F.count("*").alias("spread"))
+    # A window with a shingle that no document holds is in none of them: it gets a spread of 0 and goes.
+    index = shingles.select("shingle", "place", "words").distinct().join(spread, "shingle", "left")
+    index = index.groupBy("words").agg(F.min(F.struct(F.coalesce("spread", F.lit(0)).alias("spread"), "shingle", "place")).alias("rarest"))
+    index = keep(index.where("rarest.spread > 0").select("words", "rarest.shingle", "rarest.place"), "index")
+    places = rows.select("row", "text").mapInArrow(
+        _document_shingles(hash_filter(index, "shingle"), sizes, True), "row string, shingle long, at int, near array<long>"
+    )
+    found = places.join(index, "shingle").where(F.slice("near", F.lit(WINDOW_WORDS) - F.col("place"), F.size("words")) == F.col("words"))
+    found = keep(found.select("row", (F.col("at") - F.col("place")).alias("start"), "words").distinct(), "found")
+    names = found.select("row", "words").distinct().join(shingles.select("words", "name").distinct(), "words")
+    names = names.groupBy("row").agg(F.array_sort(F.collect_set("name")).alias("items"))
+    hit = found.select("row", F.explode(F.sequence("start", F.expr("start + size(words) - 1"))).alias("start")).distinct()
     hits = hit.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", (F.col("start") + 1).alias("end")))).alias("hits"))
     return rows.join(names, "row", "left").join(hits, "row", "left").select(
         "doc_id",
         F.regexp_count(F.lower("text"), F.lit(WORD_PATTERN)).cast("long").alias("n_words"),
         F.coalesce("hits", F.expr("array()")).alias("hits"),
         F.coalesce("items", F.expr("array()")).alias("items"),
+        "row",
     )
 
 
@@ -230,19 +258,18 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, index_bytes: int
     """
     docs, items = text_rows(docs), _items(benchmark)
     index = small_index(docs, items, index_bytes)
-    return _join_by_shuffle(docs, items) if index is None else docs.mapInArrow(_matcher(index), RESULT)
+    return _join_by_shuffle(docs, items).drop("row") if index is None else docs.mapInArrow(_matcher(index), RESULT)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """The documents that share no window with the benchmark, in their own columns.
 
-    With a benchmark beyond ``index_bytes`` rows are told apart by doc_id, and
-    those without one stay.
+    Each row is judged by its own text, whatever its doc_id.
     """
     index = small_index(text_rows(docs), _items(benchmark), index_bytes)
     if index is None:
-        hit = find_benchmark_text(docs, benchmark, index_bytes).where("size(hits) > 0").select(F.col("doc_id").alias("_hit_id"))
-        return docs.join(hit, docs["doc_id"] == F.col("_hit_id"), "left_anti")
+        hit = _join_by_shuffle(text_rows(docs), _items(benchmark)).where("size(hits) > 0").select(F.col("row").alias("_hit_row")).distinct()
+        return docs.join(hit, _row_key(docs["text"]) == F.col("_hit_row"), "left_anti")
 
     def drop(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(batch.column("text"))
