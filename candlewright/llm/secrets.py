@@ -30,7 +30,8 @@ KINDS = ("assign", "access", "hex", "tagged")
 
 FIT_DOCUMENTS = 20_000
 """Documents whose pattern matches teach the tagger: those with the smallest hashes of doc_id."""
-FIT_STRETCHES = 4_000
+FIT_STRETCHES = 8_000
+"""Different stretches of words that the tagger is fitted on, up to half of them with secrets."""
 STRETCH = 9
 NEIGHBOUR_BUCKETS = 1024
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -110,7 +111,7 @@ def tag_scores(model: Tagger, x: np.ndarray, near: np.ndarray) -> np.ndarray:
     return x @ model.shape + model.nearby[0][near[..., 0]] + model.nearby[1][near[..., 1]]
 
 
-def fit_tagger(x: np.ndarray, near: np.ndarray, tags: np.ndarray, steps: int = 100) -> Tagger:
+def fit_tagger(x: np.ndarray, near: np.ndarray, tags: np.ndarray, steps: int = 250) -> Tagger:
     """Maximise the likelihood of the tags of stretches of equal length; forward and backward sums over all at once."""
     n, length, width = x.shape
     params = [np.zeros((width, 3)), np.zeros((2, NEIGHBOUR_BUCKETS, 3)), np.zeros((3, 3))]
@@ -222,7 +223,7 @@ def fit(docs: DataFrame) -> Tagger | None:
     ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS).distinct()
     found = docs.join(F.broadcast(ids), "doc_id").select("text").mapInArrow(_stretches, "x array<float>, near array<long>, tags array<long>")
     secret = F.exists("tags", lambda t: t > 0)
-    parts = [found.where(keep).orderBy(F.xxhash64("near", "tags")).limit(FIT_STRETCHES // 2) for keep in (secret, ~secret)]
+    parts = [found.where(keep).distinct().orderBy(F.xxhash64("near", "tags")).limit(FIT_STRETCHES // 2) for keep in (secret, ~secret)]
     rows = parts[0].unionByName(parts[1]).toPandas()
     if not len(rows) or not any(any(t) for t in rows["tags"]):
         return None
