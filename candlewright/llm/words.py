@@ -66,11 +66,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Hash and locate every word of every text; start and end are byte positions in ``data``."""
+def split_words(texts: pa.Array, in_word: np.ndarray = _IN_WORD) -> Words:
+    """Hash and locate every word of every text; start and end are byte positions in ``data``.
+
+    ``in_word`` tells for each byte value whether it belongs to a word.
+    """
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IN_WORD[data]
+    inside[1:-1] = in_word[data]
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     joints = offsets[1:-1]
