@@ -66,13 +66,14 @@ def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents whose doc_id is among ``ids``, with few others, and the rest; without a shuffle.
 
-    ``ids`` may be too many to send around, so a filter of fixed size goes instead.
+    ``docs`` has a column text.  ``ids`` may be too many to send around, so a
+    filter of fixed size goes instead.
     """
     bits = hash_filter(ids.select(F.xxhash64(ids["doc_id"].cast("long")).alias("hash")), "hash")
 
     def part(inside: bool) -> DataFrame:
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches):
                 hashes = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
                 rows = batch.filter(pa.array(may_hold(bits.value, hashes) == inside))
                 yield pa.RecordBatch.from_arrays(rows.columns[:-1], schema=pa.schema(list(rows.schema)[:-1]))

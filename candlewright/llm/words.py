@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 """Text handled at once; bounds the memory of a Python worker.  A longer text is a slice of its own."""
+ROW_BYTES = 1 << 10
+"""What a row counts for beside its text, as jobs also hold something per row: a slice has at most 512 rows."""
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
@@ -40,10 +42,10 @@ class Words(NamedTuple):
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into pieces of about SLICE_BYTES of text, never within a row."""
+    """Cut Arrow batches into pieces of about SLICE_BYTES, never within a row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        piece = np.cumsum(sizes + ROW_BYTES, dtype=np.int64) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
