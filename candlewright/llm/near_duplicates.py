@@ -30,6 +30,9 @@ MARGIN = 0.13
 """Beyond this distance from the threshold (over 3.5 standard errors) a signature's estimate decides alone."""
 SLOTS = 1 << 20
 """Size of the table that counts how common runs of words are."""
+BLOCK_BYTES = 1 << 18
+"""Documents compared at once between two classes, as hashes of eight bytes for each run of words."""
+LANE_BLOCKS = 16
 
 
 def dart_signatures(keys: np.ndarray, weights: np.ndarray, owner: np.ndarray, n: int, k: int = COORDINATES) -> np.ndarray:
@@ -166,32 +169,82 @@ def _prefixes(common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return prefixes
 
 
-def similar_candidates(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Every pair of documents of different classes that can reach the threshold: a, b.
+def _element_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        keys, owner = _elements(batch.column("text"))
+        ends = np.searchsorted(owner, np.arange(batch.num_rows + 1)) * 8
+        raw = np.ascontiguousarray(keys).tobytes()
+        packed = pa.array([raw[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], ["doc_id", "elements"])
+
+
+def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each guest the most similar host of its row, if it is similar enough."""
+    for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+        sizes = np.array([len(x["elements"]) // 8 for x in row["hosts"]])
+        held = np.frombuffer(b"".join(x["elements"] for x in row["hosts"]), np.uint64)
+        order = np.argsort(held)
+        held, owner = held[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+        found = []
+        for guest in row["guests"]:
+            keys = np.frombuffer(guest["elements"], np.uint64)
+            low = np.searchsorted(held, keys, "left")
+            shared = np.bincount(owner[expand(low, np.searchsorted(held, keys, "right") - low)], minlength=len(sizes))
+            similarity = shared / np.maximum(sizes + len(keys) - shared, 1)
+            if similarity.max() >= SIMILARITY:
+                found.append((guest["doc_id"], row["hosts"][similarity.argmax()]["doc_id"]))
+        a, b = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def similar_class_pairs(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every pair of classes that may hold a pair of similar documents: ca < cb.
 
     Two sets with a large enough overlap share one of their first elements in any
     common order; with rare elements first, few others do.  Rarity is counted in a
-    table of fixed size, which affects the number of candidates only.
+    table of fixed size, which affects the number of candidates only.  The
+    documents of a class that share an element stand as one row, so a large class
+    and the documents around it make few pairs.
     """
     counts = docs.mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(SLOTS, np.int64)
     common[counts.column("slot").to_numpy()] = counts.column("n").to_numpy()
     common = docs.sparkSession.sparkContext.broadcast(common)
     rows = docs.mapInArrow(_prefixes(common), "doc_id long, key long, size long, place long").join(classes, "doc_id")
-    rows = keep(rows, "prefixes")
-    # Elements within one class, as those of many near copies are, can't join anything.
-    open_keys = rows.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high").select("key")
-    rows = rows.join(open_keys, "key")
-    short = rows.where(F.col("place") <= F.col("size") * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6)
-    short = short.select("key", *(F.col(c).alias(f"s_{c}") for c in ("doc_id", "class_id", "size", "place")))
-    overlap = (F.col("size") + F.col("s_size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
-    met = rows.join(short, "key").where(
-        (F.col("class_id") != F.col("s_class_id"))
-        & (F.col("s_size") <= F.col("size"))
-        & (F.col("size") - F.col("place") >= overlap)
-        & (F.col("s_size") - F.col("s_place") >= overlap)
-    )
-    return met.select(F.greatest("doc_id", "s_doc_id").alias("a"), F.least("doc_id", "s_doc_id").alias("b")).distinct()
+    # What a document has left behind the shared element must hold the overlap, a share of both sizes.
+    share = SIMILARITY / (1 + SIMILARITY)
+    parts = rows.groupBy("key", "class_id").agg(F.max(F.col("size") * (1 - share) - F.col("place")).alias("spare"), (F.min("size") * share).alias("need"))
+    parts = keep(parts, "prefixes")
+    a, b = (parts.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("class_id", "spare", "need"))) for side in "ab")
+    met = a.join(b, "key").where("class_id_a < class_id_b and spare_a >= need_b - 1e-6 and spare_b >= need_a - 1e-6")
+    return met.select(F.col("class_id_a").alias("ca"), F.col("class_id_b").alias("cb")).distinct()
+
+
+def links_between_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links a-b between documents of different classes: at least one for every two classes that hold similar documents.
+
+    Of two classes the larger one is the host and the documents of the other are
+    its guests.  Hosts and guests are compared in blocks, exactly and within a task, so
+    no pairs of documents are written or shuffled.
+    """
+    elements = keep(docs.mapInArrow(_element_rows, "doc_id long, elements binary").join(classes, "doc_id"), "elements")
+    weights = elements.groupBy("class_id").agg(F.sum(F.length("elements")).alias("bytes"))
+    pairs = similar_class_pairs(docs, classes)
+    for side in "ab":
+        pairs = pairs.join(weights.select(F.col("class_id").alias(f"c{side}"), F.struct("bytes", "class_id").alias(f"w{side}")), f"c{side}")
+    pairs = keep(pairs.select(F.greatest("wa", "wb").alias("host"), F.least("wa", "wb")["class_id"].alias("class_id")), "class-pairs")
+    lanes = F.ceil(F.col("host.bytes") / (LANE_BLOCKS * BLOCK_BYTES))  # a large host is spread over tasks, its guests meet every lane
+    guests = pairs.select("class_id", F.col("host.class_id").alias("host"), lanes.alias("lanes")).join(elements, "class_id")
+    document = F.struct("doc_id", "elements")
+    full = guests.groupBy("host").agg(F.ceil(F.sum(F.length("elements")) / BLOCK_BYTES).alias("blocks"))
+    guests = guests.join(full, "host").withColumn("guest_block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    guests = guests.groupBy("host", "lanes", "guest_block").agg(F.collect_list(document).alias("guests"))
+    guests = guests.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    hosts = elements.join(pairs.select("host.*").distinct(), "class_id").select(F.col("class_id").alias("host"), "bytes", "doc_id", "elements")
+    hosts = hosts.withColumn("host_block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("bytes") / BLOCK_BYTES)))
+    hosts = hosts.groupBy("host", "bytes", "host_block").agg(F.collect_list(document).alias("hosts"))
+    hosts = hosts.withColumn("lane", F.pmod("host_block", F.ceil(F.col("bytes") / (LANE_BLOCKS * BLOCK_BYTES))))
+    return hosts.join(guests, ["host", "lane"]).select("hosts", "guests").mapInArrow(_closest, "a long, b long")
 
 
 def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -215,21 +268,20 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 def _link(offers: DataFrame, classes: DataFrame, distinct: DataFrame, docs: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The classes after ``known`` links and those of the offered pairs a-b that are similar enough, and these pairs.
 
-    Signatures decide where they can, texts where they can't and the documents are still apart.
+    Signatures decide where they can, texts where they can't.
     """
     side = lambda c: distinct.select(F.col("doc_id").alias(c), F.col("signature").alias(f"s{c}"))
     judged = offers.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb")
     judged = keep(judged.mapInArrow(_estimate, "a long, b long, similarity double").where(F.col("similarity") >= SIMILARITY - MARGIN), "offers")
     sure = judged.where(F.col("similarity") >= SIMILARITY + MARGIN).select("a", "b")
-    classes = _merge(classes, sure.unionByName(known) if known else sure)
-    unsure = keep(_apart(judged.where(F.col("similarity") < SIMILARITY + MARGIN).select("a", "b"), classes), "unsure")
-    named = unsure.select(F.col("a").alias("doc_id")).unionByName(unsure.select(F.col("b").alias("doc_id"))).distinct()
+    unsure = judged.where(F.col("similarity") < SIMILARITY + MARGIN).select("a", "b")
+    named = unsure.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = split_by_id(docs, named)[0]
     for c in ("a", "b"):
         unsure = unsure.join(texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"t{c}")), c)
     checked = unsure.select("a", "b", "ta", "tb").mapInArrow(_compare, "a long, b long, similarity double")
-    checked = keep(checked.where(F.col("similarity") >= SIMILARITY).select("a", "b"), "checked")
-    return _merge(classes, checked), sure.unionByName(checked)
+    links = keep(sure.unionByName(checked.where(F.col("similarity") >= SIMILARITY).select("a", "b")), "checked")
+    return _merge(classes, links.unionByName(known) if known else links), links
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -240,8 +292,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     one from the start.  Each bucket of a band offers links to one member, a
     different one in each band, and then to the member that gained most links, so
     a group of n near copies costs n links per band, not all its pairs.  Documents
-    of buckets that still hold several classes are joined on their rarest runs,
-    which leaves out no similar pair.  Links that the signatures can't decide are
+    of buckets that still hold several classes are looked up by their rarest runs,
+    which leaves out no similar pair, and compared in blocks.  Links that the signatures can't decide are
     checked on the texts.
 
     A text of fewer than five words is one run; a text without words (null and
@@ -282,8 +334,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     classes, _ = _link(_apart(pairs(hubs, members), classes), classes, distinct, docs)
 
     left = keep(unsettled().select("doc_id").distinct(), "left")
-    texts = split_by_id(docs, left)[0].join(left, "doc_id", "left_semi")
-    classes, _ = _link(similar_candidates(texts, classes), classes, distinct, docs)
+    texts = split_by_id(docs, left)[0].join(left, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    classes = _merge(classes, keep(links_between_classes(texts, classes), "late-links"))
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
