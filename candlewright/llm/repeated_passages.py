@@ -256,7 +256,7 @@ def occurrences(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The passages in the stretches ``found`` (doc_id, start, end), named by where they occur first."""
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     texts = split_by_id(docs, spans.select("doc_id"))[0].join(spans, "doc_id")
-    windows = keep(texts.mapInArrow(_stretch_windows, "key long, doc_id long, start int").distinct(), "windows")
+    windows = keep(texts.mapInArrow(_stretch_windows, "key long, doc_id long, start int"), "windows")
     firsts = windows.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
     firsts = firsts.where(F.col("first.doc_id") < F.col("last")).select("key", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start"))
     # First occurrences of consecutive windows are one passage.
@@ -265,7 +265,7 @@ def occurrences(docs: DataFrame, found: DataFrame) -> DataFrame:
     firsts = firsts.withColumn("begins", begins).withColumn("begins", F.last("begins", ignorenulls=True).over(in_order))
     met = windows.join(firsts, "key").withColumn("shift", F.col("start") - F.col("first_start"))
     group = ["doc_id", "first_id", "begins", "shift"]
-    run = F.col("start") - F.row_number().over(Window.partitionBy(*group).orderBy("start"))
+    run = F.col("start") - F.dense_rank().over(Window.partitionBy(*group).orderBy("start"))  # rows of a repeated doc_id tie
     met = met.withColumn("run", run).groupBy(*group, "run").agg(F.min("start").alias("start"), (F.max("start") + PASSAGE_WORDS).alias("end"))
     return met.select(
         "doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"),
