@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewright.functions.timestamps import parse_wire_timestamp
 from candlewright.schemas import (
@@ -37,6 +38,7 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 _OBJECT_START = r"^\s*\{"
+_FLAT_OBJECT = r"^\s*\{[^{}]*\}\s*$"
 
 
 def scan_topic(
@@ -77,8 +79,14 @@ def scan_topic(
     return df
 
 
-def _payload(value: Column, schema) -> Column:
-    return F.from_json(value.cast("string"), schema, _JSON_OPTIONS)
+def _payload(value: Column, schema: T.StructType, text_fields: tuple[str, ...]) -> Column:
+    """The parsed payload; text fields come as variants, which still tell a number from a text."""
+    types = [T.StructField(f.name, T.VariantType() if f.name in text_fields else f.dataType) for f in schema.fields]
+    return F.from_json(value.cast("string"), T.StructType(types), _JSON_OPTIONS)
+
+
+def _text(field: Column) -> Column:
+    return F.try_variant_get(field, "$", "string")
 
 
 def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
@@ -94,17 +102,23 @@ def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame
 def _malformed(value: Column, parsed: Column, text_fields: tuple[str, ...]) -> Column:
     """Whether a payload is anything but one UTF-8 JSON object whose known fields have the right types.
 
-    ``from_json`` alone reads the first of several values and turns any value of
-    a text field into text, so the payload is also parsed as the only element of
-    an array and the types of its text fields are looked up there.
+    ``from_json`` reads the first of several values and ignores the rest.  A
+    payload whose only braces are its first and last character can't have a
+    rest; any other is parsed once more, as the only element of an array.
     """
     text = value.cast("string")
     whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    at = lambda path: F.try_variant_get(whole, path, "variant")
-    not_text = [~F.coalesce(F.schema_of_variant(at(f"$[0].{name}")), F.lit("VOID")).isin("STRING", "VOID") for name in text_fields]
+    more = whole.isNull() | F.try_variant_get(whole, "$[1]", "variant").isNotNull()
+    not_text = [~F.coalesce(F.schema_of_variant(parsed[name]), F.lit("VOID")).isin("STRING", "VOID") for name in text_fields]
     return reduce(
         Column.__or__,
-        [~F.is_valid_utf8(text), ~text.rlike(_OBJECT_START), parsed[CORRUPT_FIELD].isNotNull(), whole.isNull(), at("$[1]").isNotNull(), *not_text],
+        [
+            ~F.is_valid_utf8(text),
+            ~text.rlike(_OBJECT_START),
+            parsed[CORRUPT_FIELD].isNotNull(),
+            F.when(text.rlike(_FLAT_OBJECT), False).otherwise(more),
+            *not_text,
+        ],
     )
 
 
@@ -118,19 +132,19 @@ def parse_ticks(messages: DataFrame) -> DataFrame:
     null or not exactly ``yyyy-MM-dd'T'HH:mm:ss.SSS``).  Field names are
     case-sensitive and unknown fields are ignored.  Text is kept exactly.
     """
-    parsed = messages.withColumn("_j", _payload(F.col("value"), TICK_WIRE_SCHEMA))
+    parsed = messages.withColumn("_j", _payload(F.col("value"), TICK_WIRE_SCHEMA, TICK_TEXT_FIELDS))
     j = F.col("_j")
     cols = []
     for wire, name, _ in TICK_WIRE_FIELDS:
-        c = j[wire]
+        c = _text(j[wire]) if wire in TICK_TEXT_FIELDS else j[wire]
         if name in ("date_time", "receive_date_time"):
             c = parse_wire_timestamp(c)
         cols.append(c.alias(name))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(_malformed(F.col("value"), j, TICK_TEXT_FIELDS), F.lit("malformed"))
-        .when(j["source"].isNull() | j["symbol"].isNull(), F.lit("no_series"))
-        .when(parse_wire_timestamp(j["dateTime"]).isNull(), F.lit("no_event_time"))
+        .when(_text(j["source"]).isNull() | _text(j["symbol"]).isNull(), F.lit("no_series"))
+        .when(parse_wire_timestamp(_text(j["dateTime"])).isNull(), F.lit("no_event_time"))
     )
     return parsed.select(
         *cols,
@@ -187,21 +201,21 @@ def parse_candles(messages: DataFrame) -> DataFrame:
     window bounds in exactly ``yyyy-MM-dd'T'HH:mm:ss.SSS`` and no field of the
     wrong JSON type.  Tombstones (null payloads) and truncated JSON are invalid.
     """
-    parsed = messages.withColumn("_j", _payload(F.col("value"), CANDLE_WIRE_SCHEMA))
+    parsed = messages.withColumn("_j", _payload(F.col("value"), CANDLE_WIRE_SCHEMA, CANDLE_TEXT_FIELDS))
     j = F.col("_j")
     cols = []
     for wire, name, _ in CANDLE_WIRE_FIELDS:
-        c = j[wire]
+        c = _text(j[wire]) if wire in CANDLE_TEXT_FIELDS else j[wire]
         if name in ("window_start_ts", "window_end_ts"):
             c = parse_wire_timestamp(c)
         cols.append(c.alias(name))
     valid = (
         F.col("value").isNotNull()
         & ~_malformed(F.col("value"), j, CANDLE_TEXT_FIELDS)
-        & j["SRC"].isNotNull()
-        & j["SMB"].isNotNull()
-        & parse_wire_timestamp(j["WINDOW_START_TS"]).isNotNull()
-        & parse_wire_timestamp(j["WINDOW_END_TS"]).isNotNull()
+        & _text(j["SRC"]).isNotNull()
+        & _text(j["SMB"]).isNotNull()
+        & parse_wire_timestamp(_text(j["WINDOW_START_TS"])).isNotNull()
+        & parse_wire_timestamp(_text(j["WINDOW_END_TS"])).isNotNull()
     )
     return parsed.select(
         F.regexp_extract("topic", r"^bars_(.*)$", 1).alias("grain"),
