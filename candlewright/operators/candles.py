@@ -229,3 +229,51 @@ def hopping_candles(ticks: DataFrame, size_minutes: int = 10, advance_minutes: i
             "volume",
         )
     )
+
+
+def sliding_candles(minutes: DataFrame, size_minutes: int) -> DataFrame:
+    """Overlapping candles that start every minute, from minute candles that carry ``open_key``/``close_key``.
+
+    Time is cut into blocks of the window's size.  A window then is the end of one
+    block and the beginning of the next, so running totals from both ends of every
+    block give all windows: each minute candle is used twice, whether a window
+    holds ten minutes or a day.  A window without a tick has no row.  A group holds
+    one series' block, never a whole series.
+    """
+    size = size_minutes
+    minute = F.floor(F.unix_micros("window_start_ts") / 60_000_000)
+    first = F.when(F.col("open_key").isNotNull(), F.struct("open_key", "open"))
+    last = F.when(F.col("close_key").isNotNull(), F.struct("close_key", "close"))
+    own = minutes.select(
+        "source", "symbol", minute.alias("at"), F.floor(minute / size).alias("block"), F.lit(False).alias("next"),
+        first.alias("first"), last.alias("last"), "high", "low", "volume",
+    )
+    # The first window that reaches a minute of the next block starts size - 1 minutes before it.
+    ahead = own.where(F.pmod("at", F.lit(size)) < size - 1)
+    ahead = ahead.withColumns({"at": F.col("at") - (size - 1), "block": F.col("block") - 1, "next": F.lit(True)})
+    rows = own.unionByName(ahead)
+    starts = F.sequence(F.col("block") * size, F.col("block") * size + (size - 1))
+    grid = rows.select("source", "symbol", "block").distinct().withColumn("at", F.explode(starts)).withColumn("grid", F.lit(True))
+    rows = grid.unionByName(rows, allowMissingColumns=True)
+
+    series = Window.partitionBy("source", "symbol", "block")
+    to_end = series.orderBy(F.desc("at"))  # from a start to the end of its block
+    from_begin = series.orderBy("at")  # from the beginning of the next block to the window's end
+
+    def both(total, combine, column):
+        part = lambda is_next, frame: total(F.when(F.col("next") == F.lit(is_next), F.col(column))).over(frame)
+        return combine(part(False, to_end), part(True, from_begin))
+
+    summed = rows.select(
+        "source", "symbol", "at", "grid",
+        both(F.min, F.least, "first").alias("first"),
+        both(F.max, F.greatest, "last").alias("last"),
+        both(F.max, F.greatest, "high").alias("high"),
+        both(F.min, F.least, "low").alias("low"),
+        both(F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "volume").alias("volume"),
+    )
+    start = lambda shift: F.timestamp_micros((F.col("at") + shift) * 60_000_000)
+    return summed.where("grid and volume > 0").select(
+        start(0).alias("window_start_ts"), start(size).alias("window_end_ts"), "source", "symbol",
+        F.col("first.open").alias("open"), "high", "low", F.col("last.close").alias("close"), "volume",
+    )

@@ -195,7 +195,7 @@ def lost_by_mark(valid: DataFrame, loaded: DataFrame, mark: dt.datetime | None)
         return valid.limit(0).select("_partition", "_offset", "_timestamp", "source", "symbol", "date_time")
     cols = ["source", "symbol", "mid", "number", "date_time", "receive_date_time"]
     right = loaded.select(*[F.col(c).alias(f"l_{c}") for c in cols], F.col("_kafka_timestamp").alias("l_ts"))
-    left = valid.where(F.col("_timestamp") <= F.lit(mark))
+    left = valid.where(F.col("_timestamp") <= F.lit(as_utc(mark)))
     cond = _null_safe_match([(c, f"l_{c}") for c in cols] + [("_timestamp", "l_ts")])
     return left.join(right, cond, "left_anti").select(
         "_partition", "_offset", "_timestamp", "source", "symbol", "date_time"
@@ -214,11 +214,7 @@ def minute_bars_diff(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     counts the distinct partial candles the table holds for the minute, so a
     split load shows up as 2 or more.
     """
-    mark = bars.agg(F.max("_kafka_timestamp")).first()[0]
-    if mark is None:
-        seen = ticks.limit(0)
-    else:
-        seen = ticks.where(F.col("_timestamp") <= F.lit(mark))
+    seen = ticks.where(F.col("_timestamp") <= F.lit(as_utc(mark_value(bars))))
     recomputed = event_order_minute_candles(seen)
     partials = bars.select(*[c for c in bars.columns]).distinct().groupBy("source", "symbol", "date_time").agg(
         F.count(F.lit(1)).alias("partials")

@@ -45,10 +45,12 @@ LONG_AGO = dt.datetime(1, 1, 1)
 SERIES = ["source", "symbol"]
 
 
-def run_bounds(all_messages: DataFrame) -> tuple[int, int]:
-    """(first run time in epoch microseconds, index of the last run) of the schedule."""
+def run_bounds(all_messages: DataFrame) -> tuple[int, int] | None:
+    """(first run time in epoch microseconds, index of the last run) of the schedule; None without messages."""
     r = all_messages.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
     lo, hi = r[0], r[1]
+    if lo is None:
+        return None
     first = -(-lo // RUN_MICROS) * RUN_MICROS
     last = max(0, -(-(hi - first) // RUN_MICROS))
     return first, last

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewright.operators.candles import TICK_CANDLE_INPUT, candles
 from candlewright.plans.common import ticks
@@ -89,6 +90,30 @@ def hopping_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hop(ticks(spark, tables_dir, TICK_CANDLE_INPUT), 10, 1)
 
 
+def hopping_candles_all_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling prices: candles over the last minute, 10 minutes, hour and day, one starting every minute.
+
+    The ticks are read once, into minute candles; every size is built from these
+    and written to its own table.  Returns the union of the tables, tagged with
+    their size.
+    """
+    from functools import reduce
+
+    from candlewright.grains import CHANGELOG_GRAINS, GRAINS
+    from candlewright.operators.candles import sliding_candles
+    from candlewright.schemas import CANDLE_COLUMNS
+    from candlewright.session import run_dir
+
+    root = run_dir(spark, "hopping_candles_all_sizes")
+    candles(ticks(spark, tables_dir, TICK_CANDLE_INPUT), "1minute", keep_keys=True).write.parquet(f"{root}/minutes")
+    minutes = spark.read.parquet(f"{root}/minutes")
+    written = []
+    for size in CHANGELOG_GRAINS:
+        sliding_candles(minutes, GRAINS[size].minutes).write.parquet(f"{root}/hopping_{size}")
+        written.append(spark.read.parquet(f"{root}/hopping_{size}").select(F.lit(size).alias("size"), *CANDLE_COLUMNS))
+    return reduce(DataFrame.unionByName, written)
+
+
 def write_all_grains(spark: SparkSession, minute: DataFrame, root: str) -> DataFrame:
     """Write one candle table per grain from minute candles that carry order keys.
 

@@ -210,8 +210,11 @@ def scheduled_candle_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     from candlewright.operators.schedule import replay_grain, run_bounds
     from candlewright.plans.common import candle_messages
 
-    first_us, last_run = run_bounds(candle_messages(spark, tables_dir))
+    bounds = run_bounds(candle_messages(spark, tables_dir))
     st = stored(spark, tables_dir)
+    if bounds is None:  # no run had anything to merge
+        return st.where(F.col("grain").isin(list(CHANGELOG_GRAINS))).select(*STORED_TABLE_COLUMNS)
+    first_us, last_run = bounds
     out = None
     for g in CHANGELOG_GRAINS:
         df = replay_grain(st.where(F.col("grain") == g), changelog(spark, tables_dir, grains=[g]), g, first_us, last_run)

@@ -555,6 +555,20 @@ SELECT ws AS window_start_ts, ws + INTERVAL '10 minutes' AS window_end_ts, sourc
 FROM copies GROUP BY ALL
 """
 
+HOPPING_CANDLES_ALL_SIZES_SQL = TICKS_CTE + """
+, sizes(size, minutes) AS (VALUES ('1minute', 1), ('10minute', 10), ('1hour', 60), ('1day', 1440))
+, copies AS (
+    SELECT size, minutes, t.*, date_trunc('minute', t.date_time) - k * INTERVAL '1 minute' AS ws
+    FROM ticks t, sizes, range(1440) r(k) WHERE k < minutes
+)
+SELECT size, ws AS window_start_ts, ws + minutes * INTERVAL '1 minute' AS window_end_ts, source, symbol,
+       arg_min(mid, (_timestamp, _partition, _offset)) FILTER (WHERE mid IS NOT NULL) AS open,
+       max(mid) AS high, min(mid) AS low,
+       arg_max(mid, (_timestamp, _partition, _offset)) FILTER (WHERE mid IS NOT NULL) AS close,
+       count(*) AS volume
+FROM copies GROUP BY size, minutes, ws, source, symbol
+"""
+
 CANDLES_ALL_GRAINS_SQL = TICKS_CTE + "\n UNION ALL ".join(
     f"SELECT '{g}' AS grain, * FROM ({candles_sql(g)})"
     for g in ["1minute", "5minute", "10minute", "15minute", "30minute", "1hour", "3hour", "4hour", "1day",

@@ -240,18 +240,18 @@ def upsert_partitions(
     updates.write.mode("overwrite").parquet(staged_updates)
     updates = spark.read.parquet(staged_updates)
     if not table_exists(spark, path):
-        writer(updates, path, "overwrite")
-        return
-    # The days touched are few and become literals, so the scan skips all other days.
-    days = [r[0] for r in updates.select(partitions[0]).distinct().collect()]
-    target = reader(spark, path).where(F.col(partitions[0]).isin(days))
-    touched = updates.select(*partitions).distinct()
-    in_touched = target.join(touched, partitions, "left_semi")
-    if replace is None:
-        kept = in_touched.join(updates.select(*key).distinct(), key, "left_anti")
-        merged = kept.unionByName(updates.select(*target.columns))
+        merged = updates  # staged like any upsert, so a first load that stops half way is finished, not taken for a table
     else:
-        merged = replace(in_touched, updates)
+        # The days touched are few and become literals, so the scan skips all other days.
+        days = [r[0] for r in updates.select(partitions[0]).distinct().collect()]
+        target = reader(spark, path).where(F.col(partitions[0]).isin(days))
+        touched = updates.select(*partitions).distinct()
+        in_touched = target.join(touched, partitions, "left_semi")
+        if replace is None:
+            kept = in_touched.join(updates.select(*key).distinct(), key, "left_anti")
+            merged = kept.unionByName(updates.select(*target.columns))
+        else:
+            merged = replace(in_touched, updates)
     staged = f"{path.rstrip('/')}/{SWAP_PREFIX}{uuid.uuid4().hex}"
     merged.write.parquet(staged)
     writer(spark.read.parquet(staged), path, "overwrite_touched")

@@ -11,6 +11,7 @@ from candlewright.operators.candles import (
     event_order_minute_candles,
     hopping_candles,
     rollup,
+    sliding_candles,
     ticks_with_candle,
 )
 from candlewright.plans import candle_jobs
@@ -129,6 +130,27 @@ def test_rollups_equal_direct_candles(spark):
         assert rolled.exceptAll(direct).count() == 0 and direct.exceptAll(rolled).count() == 0, g
 
 
+def test_sliding_candles_equal_copied_ticks(spark):
+    t = ticks(spark, data_dir("odd"), TICK_CANDLE_INPUT)
+    minutes = candles(t, "1minute", keep_keys=True)
+    for size in (1, 2, 10, 60):
+        fast, plain = sliding_candles(minutes, size), hopping_candles(t, size, 1)
+        assert fast.exceptAll(plain).count() == 0 and plain.exceptAll(fast).count() == 0, size
+    assert sliding_candles(minutes.limit(0), 60).count() == 0
+
+
+def test_all_hopping_sizes(spark):
+    d = data_dir("sf0.001")
+    got = candle_jobs.hopping_candles_all_sizes(spark, d).persist()
+    n = ticks(spark, d, TICK_CANDLE_INPUT).count()
+    volumes = {r["size"]: r["v"] for r in got.groupBy("size").agg(F.sum("volume").alias("v")).collect()}
+    assert volumes == {"1minute": n, "10minute": 10 * n, "1hour": 60 * n, "1day": 1440 * n}
+    on_the_day = got.where("size = '1day' and window_start_ts = date_trunc('day', window_start_ts)").drop("size")
+    day = candle_jobs.candles_1day(spark, d)
+    assert on_the_day.exceptAll(day).count() == 0 and day.exceptAll(on_the_day).count() == 0
+    got.unpersist()
+
+
 def test_hopping_law(spark):
     t = ticks(spark, data_dir("sf0.001"), TICK_CANDLE_INPUT)
     assert hopping_candles(t, 10, 1).agg(F.sum("volume")).first()[0] == 10 * t.count()

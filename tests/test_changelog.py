@@ -18,7 +18,7 @@ from candlewright.session import run_dir
 from candlewright.sources import tables
 from candlewright.sources.topics import decode_candles
 from tests.builders import candle_payload, messages, ts
-from tests.conftest import assert_matches_sql, data_dir
+from tests.conftest import assert_matches_sql, assert_same_rows, data_dir, spark_rows
 
 
 def _stored(spark, rows):
@@ -91,6 +91,36 @@ def test_merge_reruns_after_a_crash_in_mid_swap(spark, monkeypatch):
     assert again == [("A", "10:04", 5.0, 2), ("A", "10:05", 8.0, 3), ("A", "10:06", 9.0, 1), ("B", "10:02", 49.0, 1), ("B", "10:03", 50.0, 1)]
 
 
+def test_first_load_that_stops_half_way_is_finished_by_the_next_run(spark, monkeypatch):
+    root = run_dir(spark, "first-load-crash")
+    os.makedirs(root)
+    versions = [("A", "10:05", 8.0, 3), ("A", "10:06", 9.0, 1)]
+    log = _changelog(spark, VERSIONS)
+    early = log.withColumn("window_start_ts", F.col("window_start_ts") - F.expr("INTERVAL 3 DAYS"))
+    log = log.unionByName(early.withColumn("_offset", F.col("_offset") + 1000))
+    write = tables.write_partitioned
+
+    def crash(df, path, partitions, mode):
+        last = df.agg(F.max("window_date")).first()[0]
+        write(df.where(F.col("window_date") == last), path, partitions, mode)  # only the later day gets in place
+        raise OSError("executor lost")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(tables, "write_partitioned", crash)
+        _merge(spark, root, None, log)
+    again = _merge(spark, root, None, log)
+    assert len(again) == 8 and all(again.count(v) == 2 for v in versions)
+
+
+def test_scheduled_merge_without_a_changelog_leaves_the_stored_tables(spark, tmp_path):
+    source = data_dir("sf0.001")
+    stored = spark.read.parquet(f"{source}/stored_candles.parquet")
+    stored.write.parquet(str(tmp_path / "stored_candles.parquet"))
+    spark.read.parquet(f"{source}/candle_messages.parquet").limit(0).write.parquet(str(tmp_path / "candle_messages.parquet"))
+    got = cj.scheduled_candle_merge(spark, str(tmp_path))
+    assert_same_rows(spark_rows(got), spark_rows(stored.select(*got.columns)), "stored")
+
+
 def test_merge_into_missing_table_loads_everything(spark):
     root = run_dir(spark, "merge-empty")
     os.makedirs(root)
