@@ -114,6 +114,28 @@ def hopping_candles_all_sizes(spark: SparkSession, tables_dir: str) -> DataFrame
     return reduce(DataFrame.unionByName, written)
 
 
+def candle_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moving averages over 20 candles and volatility bands, for every series and dashboard grain."""
+    from functools import reduce
+
+    from candlewright.grains import CHANGELOG_GRAINS, GRAINS
+    from candlewright.operators.candles import rollup
+    from candlewright.operators.indicators import indicators
+    from candlewright.session import run_dir
+
+    root = run_dir(spark, "candle_indicators")
+    candles(ticks(spark, tables_dir, TICK_CANDLE_INPUT), "1minute", keep_keys=True).write.parquet(f"{root}/minutes")
+    minutes = spark.read.parquet(f"{root}/minutes")
+    out = []
+    for name in CHANGELOG_GRAINS:
+        rows = indicators(minutes if name == "1minute" else rollup(minutes, name), GRAINS[name].micros)
+        out.append(rows.select(
+            F.lit(name).alias("grain"), "source", "symbol", "window_start_ts", "close",
+            F.col("sma").alias("sma_20"), "band_low", "band_high", F.col("ema").alias("ema_20"),
+        ))
+    return reduce(DataFrame.unionByName, out)
+
+
 def write_all_grains(spark: SparkSession, minute: DataFrame, root: str) -> DataFrame:
     """Write one candle table per grain from minute candles that carry order keys.
 

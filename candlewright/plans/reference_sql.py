@@ -555,6 +555,26 @@ SELECT ws AS window_start_ts, ws + INTERVAL '10 minutes' AS window_end_ts, sourc
 FROM copies GROUP BY ALL
 """
 
+CONSOLIDATED_QUOTES_SQL = TICKS_CTE + """
+, quotes AS (
+    SELECT t._partition, t._offset, q.source,
+           arg_max(struct_pack(bid := q.bid, ask := q.ask, tradable := q.is_tradable),
+                   (q.date_time, q._timestamp, q._partition, q._offset)) AS quote
+    FROM ticks t JOIN ticks q ON q.symbol = t.symbol
+        AND q.date_time BETWEEN t.date_time - INTERVAL '1 minute' AND t.date_time
+        AND (q.date_time, q._timestamp, q._partition, q._offset) <= (t.date_time, t._timestamp, t._partition, t._offset)
+    GROUP BY ALL
+), market AS (
+    SELECT _partition, _offset, count(*) AS sources, max(quote.bid) AS best_bid, min(quote.ask) AS best_ask,
+           arg_min(source, (-quote.bid, source)) FILTER (WHERE quote.bid IS NOT NULL) AS bid_source,
+           arg_min(source, (quote.ask, source)) FILTER (WHERE quote.ask IS NOT NULL) AS ask_source
+    FROM quotes WHERE quote.tradable GROUP BY ALL
+)
+SELECT t._partition, t._offset, t.symbol, t.date_time, coalesce(m.sources, 0) AS sources,
+       best_bid, bid_source, best_ask, ask_source, best_bid > best_ask AS crossed
+FROM ticks t LEFT JOIN market m USING (_partition, _offset)
+"""
+
 HOPPING_CANDLES_ALL_SIZES_SQL = TICKS_CTE + """
 , sizes(size, minutes) AS (VALUES ('1minute', 1), ('10minute', 10), ('1hour', 60), ('1day', 1440))
 , copies AS (
