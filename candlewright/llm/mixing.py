@@ -4,7 +4,8 @@ Every source gets a number of words to reach.  Where that is once or twice the
 source's own size, all its documents are taken that many times for certain;
 the rest is a sample of fixed size, by Pareto order sampling: each document's
 random odds are divided by the odds of its inclusion, and the smallest ratios
-win.  The cut-off is found from sums over ranges of the ratio, so no source is
+win.  Long documents have better odds than short ones, in proportion to their
+size.  The cut-off is found from sums over ranges of the ratio, so no source is
 ever sorted as a whole.
 """
 
@@ -28,7 +29,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     """Words to take from each source: (source, source_size, target).
 
     ``sizes`` has one row per source: source and source_size.  ``share`` times
-    the sum of all sizes is split by weight; a source stops at twice its size,
+    the sum of all sizes is split by weight (other columns stay); a source stops at twice its size,
     and what it can't take goes to the others by weight, until none is above.
     """
     by_name = Window.orderBy(F.col("source").isNull(), "source")
@@ -47,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
         .withColumn("level", F.max(F.when(F.col("level") <= F.col("ratio"), F.col("level"))).over(everything))
     )
     target = F.least("room", F.coalesce(F.col("level") * F.col("weight"), F.col("room")))
-    return leveled.select("source", "source_size", target.alias("target"))
+    return leveled.select(*sizes.columns, target.alias("target"))
 
 
 def _draws(docs: DataFrame, seed: int) -> Column:
@@ -55,10 +56,17 @@ def _draws(docs: DataFrame, seed: int) -> Column:
     return (F.xxhash64(docs["doc_id"], docs["text"], F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
 
 
+def _size(docs: DataFrame) -> Column:
+    return F.regexp_count(F.coalesce(docs["text"], F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+
+
 def _ratio() -> Column:
-    """The document's random odds by its odds of inclusion; null where all copies are certain."""
+    """The document's random odds by its odds of inclusion; null where all copies are certain.
+
+    A document of its source's average size has the source's odds, one twice as long twice these.
+    """
     odds, chance = F.col("draw") / (1 - F.col("draw")), F.col("chance")
-    return F.when(chance > 0, odds / (chance / (1 - chance)))
+    return F.when(chance > 0, odds / (chance / (1 - chance) * (F.col("size") + 1) / (F.col("mean_size") + 1)))
 
 
 def inclusion_rules(rows: DataFrame, targets: DataFrame) -> DataFrame:
@@ -104,9 +112,8 @@ def _copies() -> Column:
 
 def _measured(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Every document's size and draw, and the rules of every source."""
-    size = F.regexp_count(F.coalesce(docs["text"], F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    rows = keep(docs.select(docs["doc_id"], docs["source"], size.alias("size"), _draws(docs, seed).alias("draw")), "sizes")
-    targets = keep(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
+    rows = keep(docs.select(docs["doc_id"], docs["source"], _size(docs).alias("size"), _draws(docs, seed).alias("draw")), "sizes")
+    targets = keep(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))), "targets")
     return rows, keep(inclusion_rules(rows, targets), "rules")
 
 
@@ -116,18 +123,21 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     Sizes are words separated by white space; null text has none.  Sources are
     ordered by code point with null, a source like any other, last.  The draw is
     a hash of doc_id, text and seed: reruns agree, and rows with equal draws in
-    one source share their fate.  A document without words is taken like others
-    but adds nothing.
+    one source and size share their fate.  A document without words is seldom taken
+    and adds nothing.
     """
     rows, rules = _measured(docs, seed)
     return _with_rules(rows, rules).select("doc_id", "size", "source_size", "target", _copies().alias("copies"))
 
 
 def take_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each chosen document once per copy, in its own columns."""
+    """The mixed corpus: each chosen document once per copy, in its own columns.
+
+    Null texts, repeated rows and empty tables are treated as in ``mix_sources``.
+    """
     rules = _measured(docs, seed)[1]
     own = [F.col(f"document.`{c}`") for c in docs.columns]
-    rows = docs.select(docs["source"], _draws(docs, seed).alias("draw"), F.struct(*(docs[c] for c in docs.columns)).alias("document"))
+    rows = docs.select(docs["source"], _size(docs).alias("size"), _draws(docs, seed).alias("draw"), F.struct(*(docs[c] for c in docs.columns)).alias("document"))
     chosen = _with_rules(rows, rules).select("document", _copies().alias("copies")).where("copies > 0")
     return chosen.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select(*own)
 

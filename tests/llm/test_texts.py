@@ -222,3 +222,12 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+
+
+def test_long_documents_have_better_odds_in_the_mix(spark):
+    rows = [(i, "w " * (100 if i % 2 else 20), "only", 0, "x", 1) for i in range(3000)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, DOCS)).collect()
+    extra = lambda odd: sum(r["copies"] - 1 for r in got if r["doc_id"] % 2 == odd) / 1500
+    assert {r["copies"] for r in got} == {1, 2}  # half of all words are taken a second time
+    assert extra(1) > extra(0) + 0.2
+    assert abs(sum(r["size"] * r["copies"] for r in got) - got[0]["target"]) <= 50
