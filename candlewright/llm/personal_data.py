@@ -26,6 +26,8 @@ PATTERNS = {
 }
 IDENTIFIER = r"(?<![\p{L}0-9])(?=[A-Za-z]{0,6}[-./:_]?[0-9])[A-Za-z0-9]++(?:[-./:_][A-Za-z0-9]++)*+"
 """Anything that may be an identifier: words with an early digit, and what hangs on them."""
+REJECTED = r"^(?:[0-9](?:-?[0-9]){12,18}|[0-9]+(?:\.[0-9]+){3})$"
+"""Numbers in the form of a card or network address: if their own pattern doesn't take them, no context makes them one."""
 MARKS = {"email": "@", "phone": "+"}
 IDENTIFIER_CHARACTERS = 6
 ROUNDS = 3
@@ -124,7 +126,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     docs = text_rows(docs).withColumn("row", F.xxhash64("text"))
     spans = docs.withColumn("spans", pattern_spans(F.col("text"))).withColumn("others", match_spans(F.col("text"), IDENTIFIER))
-    free = lambda o: (F.length(o["match"]) >= IDENTIFIER_CHARACTERS) & ~F.exists("spans", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"]))
+    free = lambda o: (F.length(o["match"]) >= IDENTIFIER_CHARACTERS) & ~o["match"].rlike(REJECTED) & ~F.exists("spans", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"]))
     seeds = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"), F.lit(True).alias("seed")))
     others = F.transform(F.filter("others", free), lambda o: F.struct(o["start"].alias("start"), o["end"].alias("end"), o["match"].alias("match"), F.lit(False).alias("seed")))
     things = F.transform(F.concat(seeds, others), lambda t: F.struct(t.alias("t"), _contexts(F.col("text"), t["start"]).alias("contexts")))
