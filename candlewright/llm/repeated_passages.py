@@ -288,7 +288,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     rows without doc_id give no rows; rows that repeat a doc_id are one document.
     """
     docs = text_rows(docs).where("doc_id is not null")
-    suffixes = docs.mapInArrow(_suffixes(shared_anchors(docs)), SUFFIX)
+    suffixes = keep(docs.mapInArrow(_suffixes(shared_anchors(docs)), SUFFIX), "suffixes")  # the range partitioning reads them twice
     order = ["suffix", "before", "doc_id"]
     found = keep(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, FOUND), "passages")
     border = found.where("start is null").select(*order, "places").repartition(1).sortWithinPartitions(*order)  # a few rows per task

@@ -29,7 +29,7 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     that did it.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
