@@ -12,6 +12,7 @@ from candlewright.grains import CHANGELOG_GRAINS
 from candlewright.operators import series
 from candlewright.operators.candles import TICK_CANDLE_INPUT, candles, rollup
 from candlewright.operators.changelog import rank_versions, latest_versions, version_stats
+from candlewright.operators.history import candle_history as history
 from candlewright.operators.merge import lookback, low_water_marks, newest_updates
 from candlewright.plans.common import changelog, table, ticks
 from candlewright.schemas import CANDLE_COLUMNS, CANDLE_KEY, DECODED_CANDLE_COLUMNS
@@ -37,6 +38,11 @@ def latest_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_versions(changelog(spark, tables_dir)).select("grain", *CANDLE_COLUMNS)
 
 
+def candle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state each candle has had, with the time from and until which it was the newest one known."""
+    return history(changelog(spark, tables_dir))
+
+
 def rank_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each candle's changelog versions numbered from newest to oldest."""
     cols = ["grain", "source", "symbol", "window_start_ts", "_partition", "_offset", "_timestamp"]

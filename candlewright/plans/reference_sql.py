@@ -201,6 +201,21 @@ LATEST_CANDLES_SQL = LATEST_CTE + """
 SELECT grain, window_start_ts, window_end_ts, source, symbol, open, high, low, close, volume FROM latest
 """
 
+CANDLE_HISTORY_SQL = LATEST_CTE + """
+, versions AS (
+    SELECT *, struct_pack(e := window_end_ts, o := open, h := high, l := low, c := close, v := volume) AS state
+    FROM ranked
+    QUALIFY row_number() OVER (PARTITION BY grain, source, symbol, window_start_ts, _timestamp ORDER BY version_rank) = 1
+), periods AS (
+    SELECT * FROM versions
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY grain, source, symbol, window_start_ts ORDER BY _timestamp)
+)
+SELECT grain, source, symbol, window_start_ts, _timestamp AS valid_from,
+       lead(_timestamp) OVER (PARTITION BY grain, source, symbol, window_start_ts ORDER BY _timestamp) AS valid_to,
+       window_end_ts, open, high, low, close, volume
+FROM periods
+"""
+
 RANK_VERSIONS_SQL = LATEST_CTE + """
 SELECT grain, source, symbol, window_start_ts, _partition, _offset, _timestamp, CAST(version_rank AS INTEGER) AS version_rank
 FROM ranked
@@ -595,6 +610,22 @@ CANDLES_ALL_GRAINS_SQL = TICKS_CTE + "\n UNION ALL ".join(
               "1week", "1month"]
 )
 
+LIVE_QUOTE_BOARD_SQL = TICKS_CTE + """
+, placed AS (
+    SELECT *, row_number() OVER (PARTITION BY source, symbol ORDER BY date_time, _timestamp, _partition, _offset) AS place,
+           max(date_time) OVER (PARTITION BY source, symbol) AS last_tick
+    FROM ticks
+), board AS (
+    SELECT source, symbol, last_tick, arg_max(struct_pack(bid, ask, mid), place) AS quote, count(*) AS ticks_24h,
+           max(mid) AS high_24h, min(mid) AS low_24h, arg_min(mid, place) FILTER (WHERE mid IS NOT NULL) AS first,
+           arg_max(mid, place) FILTER (WHERE mid IS NOT NULL) AS last
+    FROM placed WHERE date_time > last_tick - INTERVAL '24 hours' GROUP BY ALL
+)
+SELECT source, symbol, last_tick, quote.bid AS bid, quote.ask AS ask, quote.mid AS mid, ticks_24h, high_24h, low_24h,
+       CASE WHEN first <> 0 THEN (last - first) / first * 100 END AS change_pct
+FROM board
+"""
+
 DERIVE_QUOTES_SQL = TICKS_CTE + """
 , firsts AS (
     SELECT symbol, first(mid ORDER BY _timestamp, _partition, _offset) FILTER (WHERE mid IS NOT NULL) AS first_mid
