@@ -220,7 +220,7 @@ def _border_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def shared_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Those of the ``windows`` left open that another document holds, as passages."""
+    """Those of the ``windows`` left open that another document holds, and a few others, which ``occurrences`` drops."""
     bits = hash_filter(windows, "key")
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,8 +233,13 @@ def shared_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys[at].view(np.int64)), ids], ["key", "doc_id"])
 
     held = docs.mapInArrow(holders, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    met = windows.select("key", "doc_id", "start", "end").join(held.where("a <> b"), "key")
-    return met.select("doc_id", "start", "end", F.when(F.col("a") == F.col("doc_id"), F.col("b")).otherwise(F.col("a")).alias("other_id"))
+    shared = hash_filter(held.where("a <> b"), "key")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(shared.value, batch.column("key").to_numpy().view(np.uint64))))
+
+    return windows.select("key", "doc_id", "start", "end").mapInArrow(choose, "key long, doc_id long, start int, end int").drop("key")
 
 
 def _stretch_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,9 +299,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     border = found.where("start is null").select(*order, "places").repartition(1).sortWithinPartitions(*order)  # a few rows per task
     found = found.where("start is not null").select("doc_id", "start", "end", "other_id", "key")
     found = found.unionByName(keep(border.mapInArrow(_border_neighbours, SPANS), "border-passages"))
-    found = found.where("key is null").drop("key").unionByName(shared_windows(docs, found.where("key is not null")))
-
-    return occurrences(docs, found.select("doc_id", "start", "end"))
+    passages = found.where("key is null").select("doc_id", "start", "end")
+    return occurrences(docs, passages.unionByName(shared_windows(docs, found.where("key is not null"))))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
