@@ -29,8 +29,8 @@ NEIGHBOURS = 8
 """Documents compared on either side.  What those beyond could add is settled by ``shared_windows``."""
 
 SUFFIX = "suffix binary, before binary, doc_id long, places array<int>"
-FOUND = "doc_id long, start int, end int, other_id long, key long, suffix binary, before binary, places array<int>"
-SPANS = "doc_id long, start int, end int, other_id long, key long"
+FOUND = "doc_id long, start int, end int, key long, suffix binary, before binary, places array<int>"
+SPANS = "doc_id long, start int, end int, key long"
 
 
 def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +133,7 @@ def match_neighbours(rows: pa.Table, new: np.ndarray) -> pa.Table:
     run = np.searchsorted(change, np.arange(len(ids)), side="right")
     bounds = np.r_[0, change, len(ids)]
     # All passages of a row hold its anchor, so together they are one stretch.
-    start, end, partner, reach = (np.zeros(len(ids), np.int64) for _ in range(4))
+    start, end, reach = (np.zeros(len(ids), np.int64) for _ in range(3))
     for step in (*range(-NEIGHBOURS, 0), *range(1, NEIGHBOURS + 1)):
         me = np.flatnonzero(new & (run + step >= 0) & (run + step <= len(change)))
         other = bounds[run[me] + step] if step > 0 else bounds[run[me] + step + 1] - 1
@@ -148,23 +148,22 @@ def match_neighbours(rows: pa.Table, new: np.ndarray) -> pa.Table:
         me = me[long]
         start[me] = np.minimum(start[me], -before[long])
         end[me] = np.maximum(end[me], after[long])
-        partner[me] = ids[other[long]]
     if isinstance(places, pa.ChunkedArray):
         places = pa.concat_arrays(places.chunks) if places.num_chunks else pa.array([], places.type)
     counts, all_places = places.value_lengths().to_numpy(zero_copy_only=False), places.flatten().to_numpy(zero_copy_only=False)
     firsts = np.cumsum(counts) - counts
 
-    def spans(row: np.ndarray, low: np.ndarray, high: np.ndarray, partner: pa.Array, key: pa.Array) -> pa.Table:
+    def spans(row: np.ndarray, low: np.ndarray, high: np.ndarray, key: pa.Array) -> pa.Table:
         """A span around every place of each row."""
         each = np.repeat(np.arange(len(row)), counts[row])
         at = all_places[expand(firsts[row], counts[row])]
-        columns = [ids[row[each]], (at + low[each]).astype(np.int32), (at + high[each]).astype(np.int32), partner.take(pa.array(each)), key.take(pa.array(each))]
-        return pa.table(columns, ["doc_id", "start", "end", "other_id", "key"])
+        columns = [ids[row[each]], (at + low[each]).astype(np.int32), (at + high[each]).astype(np.int32), key.take(pa.array(each))]
+        return pa.table(columns, ["doc_id", "start", "end", "key"])
 
     hit = np.flatnonzero(end > start)
-    passages = spans(hit, start[hit], end[hit], pa.array(partner[hit]), pa.nulls(len(hit), pa.int64()))
+    passages = spans(hit, start[hit], end[hit], pa.nulls(len(hit), pa.int64()))
     row, before, keys = open_windows(right, left, start, end, reach)
-    return pa.concat_tables([passages, spans(row, -before, PASSAGE_WORDS - before, pa.nulls(len(row), pa.int64()), pa.array(keys.view(np.int64)))])
+    return pa.concat_tables([passages, spans(row, -before, PASSAGE_WORDS - before, pa.array(keys.view(np.int64)))])
 
 
 def open_windows(right: np.ndarray, left: np.ndarray, start: np.ndarray, end: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -182,7 +181,7 @@ def open_windows(right: np.ndarray, left: np.ndarray, start: np.ndarray, end: np
 
 def _output(found: pa.Table, border: pa.Table) -> Iterator[pa.RecordBatch]:
     """Passages, and rows at the border of a task's share, in one layout."""
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("other_id", pa.int64()), ("key", pa.int64()),
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("key", pa.int64()),
                         ("suffix", pa.binary()), ("before", pa.binary()), ("places", pa.list_(pa.int32()))])
     for part in (found, border):
         columns = [part.column(f.name).cast(f.type) if f.name in part.column_names else pa.nulls(part.num_rows, f.type) for f in schema]
@@ -216,7 +215,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _border_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _neighbours(batches):
-        yield batch.select(["doc_id", "start", "end", "other_id", "key"]).filter(pa.compute.is_valid(batch.column("start")))
+        yield batch.select(["doc_id", "start", "end", "key"]).filter(pa.compute.is_valid(batch.column("start")))
 
 
 def shared_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
@@ -297,7 +296,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     order = ["suffix", "before", "doc_id"]
     found = keep(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, FOUND), "passages")
     border = found.where("start is null").select(*order, "places").repartition(1).sortWithinPartitions(*order)  # a few rows per task
-    found = found.where("start is not null").select("doc_id", "start", "end", "other_id", "key")
+    found = found.where("start is not null").select("doc_id", "start", "end", "key")
     found = found.unionByName(keep(border.mapInArrow(_border_neighbours, SPANS), "border-passages"))
     passages = found.where("key is null").select("doc_id", "start", "end")
     return occurrences(docs, passages.unionByName(shared_windows(docs, found.where("key is not null"))))
