@@ -12,6 +12,7 @@ looked up among all documents.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewright.llm.tables import hash_filter, keep, may_hold, read, split_by_id, text_rows
+from candlewright.llm.tables import hash_filter, keep, kept, may_hold, read, split_by_id, text_rows
 from candlewright.llm.words import Words, expand, mix, runs_of, slices, split_words
 
 PASSAGE_WORDS = 50
@@ -292,14 +293,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     rows without doc_id give no rows; rows that repeat a doc_id are one document.
     """
     docs = text_rows(docs).where("doc_id is not null")
-    suffixes = keep(docs.mapInArrow(_suffixes(shared_anchors(docs)), SUFFIX), "suffixes")  # the range partitioning reads them twice
     order = ["suffix", "before", "doc_id"]
-    found = keep(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, FOUND), "passages")
-    border = found.where("start is null").select(*order, "places").repartition(1).sortWithinPartitions(*order)  # a few rows per task
-    found = found.where("start is not null").select("doc_id", "start", "end", "key")
-    found = found.unionByName(keep(border.mapInArrow(_border_neighbours, SPANS), "border-passages"))
-    passages = found.where("key is null").select("doc_id", "start", "end")
-    return occurrences(docs, passages.unionByName(shared_windows(docs, found.where("key is not null"))))
+    with ExitStack() as tables:  # none of them is needed once the windows of all passages are written
+        with kept(docs.mapInArrow(_suffixes(shared_anchors(docs)), SUFFIX), "suffixes") as suffixes:  # the range partitioning reads them twice
+            found = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, FOUND)
+            found = tables.enter_context(kept(found, "passages"))
+        border = found.where("start is null").select(*order, "places").repartition(1).sortWithinPartitions(*order)  # a few rows per task
+        border = tables.enter_context(kept(border.mapInArrow(_border_neighbours, SPANS), "border-passages"))
+        found = found.where("start is not null").select("doc_id", "start", "end", "key").unionByName(border)
+        passages = found.where("key is null").select("doc_id", "start", "end")
+        return occurrences(docs, passages.unionByName(shared_windows(docs, found.where("key is not null"))))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,24 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     Later steps neither repeat the work before it nor depend on the executors
     that did it.
     """
-    path = run_dir(df.sparkSession, name)
+    return _write(df, run_dir(df.sparkSession, name))
+
+
+@contextmanager
+def kept(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``keep`` for a table that only the steps within a ``with`` block need; its folder is removed after them.
+
+    Whatever outlives the block must have been written, not merely planned, within it.
+    """
+    spark, path = df.sparkSession, run_dir(df.sparkSession, name)
+    try:
+        yield _write(df, path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

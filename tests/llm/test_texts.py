@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -141,6 +142,14 @@ def test_passages_name_all_their_occurrences_and_keep_one(spark):
     ]
 
 
+def test_passages_leave_no_table_behind_but_the_one_they_are_read_from(spark):
+    folder, line = Path(spark.conf.get("spark.checkpoint.dir")), prose(random.Random(5), 60)
+    before = set(folder.glob("*/_SUCCESS"))
+    found = repeated_passages.repeated_passages(documents(spark, [line, f"x {line}"]))
+    assert [p.parent.name.split("-")[0] for p in set(folder.glob("*/_SUCCESS")) - before] == ["windows"]
+    assert found.count() == 2
+
+
 def test_passages_of_two_documents_around_a_common_line(spark):
     # Thirty documents hold a whole line; two hold half of it, after words that only these two share.
     rng, texts = random.Random(8), []
