@@ -25,14 +25,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session has none (a
-    local session, a test) is a fresh folder made and registered, so that a
-    cluster never writes to a machine-local folder.
+    Read from ``spark.checkpoint.dir``.  A local session that has none gets a
+    fresh temporary folder.  On a cluster that would be a different folder on
+    every machine, so there the setting is required.
     """
     conf = spark.conf.get(CHECKPOINT_CONF, None)
     if not conf:
         conf = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not conf:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         conf = tempfile.mkdtemp(prefix="candlewright-")
         spark.conf.set(CHECKPOINT_CONF, conf)
     if spark.sparkContext.getCheckpointDir() is None:
