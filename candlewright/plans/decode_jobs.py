@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewright.grains import CHANGELOG_GRAINS
+from candlewright.operators.recovery import repair_rejected
 from candlewright.operators.series import preview
 from candlewright.plans.common import changelog, table, tick_messages, ticks
 from candlewright.session import run_dir
@@ -36,6 +37,23 @@ def tick_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rejected_tick_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repairs rejected tick messages whose faults are harmless and returns them as ticks.
+
+    Their repaired payloads are published again (``topics`` in the run
+    folder); all other rejects stay in ``quarantine`` as they were received.
+    """
+    out = run_dir(spark, "rejected_tick_recovery")
+    staged = os.path.join(out, "repaired")
+    repair_rejected(tick_messages(spark, tables_dir)).write.parquet(staged)
+    repaired = spark.read.parquet(staged)
+    recovered = repaired.where("recovered")
+    publish.write_messages(recovered.select(F.lit(None).alias("key"), "value"), os.path.join(out, "topics"), topic="ticks")
+    rest = repaired.where("not recovered").select("_partition", "_offset", "_timestamp", "raw", "reason")
+    rest.write.parquet(os.path.join(out, "quarantine"))
+    return recovered.select(*DECODED_TICK_COLUMNS)
+
+
 def candle_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid candle versions of the four changelog topics."""
     return changelog(spark, tables_dir)

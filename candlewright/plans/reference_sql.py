@@ -180,6 +180,22 @@ TICK_QUARANTINE_SQL = TICK_DECODE_SQL + """
 SELECT _partition, _offset, _timestamp, raw, reason FROM classified WHERE reason IS NOT NULL
 """
 
+# Rejected tick messages that are valid once quoted numbers and nearly right times are put right.
+REJECTED_TICK_RECOVERY_SQL = r"""
+WITH rejected AS (""" + TICK_QUARANTINE_SQL + r"""), unquoted AS (
+    SELECT *, regexp_replace(regexp_replace(raw,
+        '"(ask|bid|mid|askMarkup|bidMarkup)"(\s*:\s*)"(-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?)"', '"\1"\2\3', 'g'),
+        '"number"(\s*:\s*)"(-?(0|[1-9]\d*))"', '"number"\1\2', 'g') AS text
+    FROM rejected
+), repaired AS (
+    SELECT 'ticks' AS topic, _partition AS "partition", _offset AS "offset", timezone('UTC', _timestamp) AS "timestamp",
+        encode(regexp_replace(regexp_replace(text,
+            '"(dateTime|receiveDateTime)"(\s*:\s*)"(\d{4}-\d\d-\d\d) (\d\d:\d\d:\d\d)', '"\1"\2"\3T\4', 'g'),
+            '"(dateTime|receiveDateTime)"(\s*:\s*)"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)"', '"\1"\2"\3.000"', 'g')) AS value
+    FROM unquoted
+)
+SELECT * FROM (""" + TICK_DECODE_ROWS_SQL.replace("FROM tick_messages", "FROM repaired") + ")"
+
 CANDLE_ROW_SQL = (
     "grain, kafka_key, source, symbol, window_start_ts, window_end_ts, open, high, low, close, volume, "
     "_partition, _offset, _timestamp"

@@ -122,7 +122,7 @@ def _malformed(value: Column, parsed: Column, text_fields: tuple[str, ...]) -> C
     )
 
 
-def parse_ticks(messages: DataFrame) -> DataFrame:
+def parse_ticks(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every message row with its decoded tick columns and a ``reason``.
 
     ``reason`` is null for a valid tick, else the first rule it breaks:
@@ -131,6 +131,7 @@ def parse_ticks(messages: DataFrame) -> DataFrame:
     (source or symbol absent or null) or ``no_event_time`` (dateTime absent,
     null or not exactly ``yyyy-MM-dd'T'HH:mm:ss.SSS``).  Field names are
     case-sensitive and unknown fields are ignored.  Text is kept exactly.
+    ``keep`` names further columns of the messages to pass through.
     """
     parsed = messages.withColumn("_j", _payload(F.col("value"), TICK_WIRE_SCHEMA, TICK_TEXT_FIELDS))
     j = F.col("_j")
@@ -154,6 +155,7 @@ def parse_ticks(messages: DataFrame) -> DataFrame:
         F.col("topic"),
         F.col("value"),
         reason.alias("reason"),
+        *keep,
     )
 
 
