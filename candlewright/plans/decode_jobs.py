@@ -61,7 +61,7 @@ def candle_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tick_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes decoded ticks as a table partitioned by event day, source and symbol; reads it back."""
-    path = os.path.join(run_dir(spark, "tick_table_write"), "stock_ticks")
+    path = os.path.join(run_dir(spark, "tick_table_write"), "ticks")
     tables.write_tick_table(tables.tick_table_rows(ticks(spark, tables_dir)), path, "append")
     return tables.read_tick_table(spark, path)
 
@@ -132,13 +132,13 @@ def table_setup(spark: SparkSession, tables_dir: str, namespace: str | None = No
         spark.sql(f"CREATE TABLE `{ns}`.`candle_{g}` USING parquet LOCATION '{path}'")
         spark.sql(f"MSCK REPAIR TABLE `{ns}`.`candle_{g}`")
         created.append(f"candle_{g}")
-    tick_path = os.path.join(root, "stock_ticks")
+    tick_path = os.path.join(root, "ticks")
     loaded = table(spark, tables_dir, "loaded_ticks")
     tables.write_tick_table(tables.with_event_date(loaded), tick_path, "overwrite")
-    spark.sql(f"DROP TABLE IF EXISTS `{ns}`.`stock_ticks`")
-    spark.sql(f"CREATE TABLE `{ns}`.`stock_ticks` USING parquet LOCATION '{tick_path}'")
-    spark.sql(f"MSCK REPAIR TABLE `{ns}`.`stock_ticks`")
-    created.append("stock_ticks")
+    spark.sql(f"DROP TABLE IF EXISTS `{ns}`.`ticks`")
+    spark.sql(f"CREATE TABLE `{ns}`.`ticks` USING parquet LOCATION '{tick_path}'")
+    spark.sql(f"MSCK REPAIR TABLE `{ns}`.`ticks`")
+    created.append("ticks")
     raw = f"`{ns}`.`raw_ticks`"
     if not spark.catalog.tableExists(raw):
         for _ in ("create", "replace"):

@@ -36,7 +36,7 @@ def tick_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     The existing table (the loaded ticks) is copied into a partitioned tick
     table first; the append then only adds new files.
     """
-    path = os.path.join(run_dir(spark, "tick_table_append"), "stock_ticks")
+    path = os.path.join(run_dir(spark, "tick_table_append"), "ticks")
     loaded = table(spark, tables_dir, "loaded_ticks")
     tables.write_tick_table(tables.with_event_date(loaded), path, "overwrite")
     mark = loads.mark_value(tables.read_tick_table(spark, path))

@@ -20,9 +20,9 @@ def test_table_setup_creates_replaces_and_drops(spark):
     stored = spark.read.parquet(d + "/stored_candles.parquet")
     for g in ["1minute", "10minute", "1hour", "1day"]:
         assert out[f"candle_{g}"]["rows"] == stored.where(F.col("grain") == g).count()
-    assert out["stock_ticks"]["rows"] == spark.read.parquet(d + "/loaded_ticks.parquet").count()
+    assert out["ticks"]["rows"] == spark.read.parquet(d + "/loaded_ticks.parquet").count()
     names = {t.name for t in spark.catalog.listTables("desk_test")}
-    assert "raw_ticks" not in names and "stock_ticks" in names
+    assert "raw_ticks" not in names and "ticks" in names
     spark.sql("CREATE TABLE desk_test.raw_ticks (symbol string) USING parquet")
     decode_jobs.table_setup(spark, d, namespace="desk_test")
     assert spark.catalog.tableExists("desk_test.raw_ticks")  # one that was there before stays
