@@ -262,7 +262,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """The documents, in their own columns, with every secret replaced by ``mark`` and n_chars, if there, to match."""
+    """The documents, in their own columns, with every secret replaced by ``mark`` and n_chars, if there, to match.
+
+    All rows stay, repeated ones included.  Null and empty texts stay as they are.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(fit(text_rows(docs)))
 
     def redact(batch: pa.RecordBatch) -> pa.RecordBatch:

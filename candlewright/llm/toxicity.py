@@ -196,7 +196,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below the threshold, in their own columns."""
+    """The documents that score below the threshold, in their own columns.
+
+    Null text is judged as empty text and repeated rows share their fate.
+    Without usable labels nothing is dropped; an empty table stays empty.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
     harmless = lambda batch: find_passages(batch.column("text"), shared.value)[0] < THRESHOLD + 1e-9  # 0.5: nothing was learned
     return map_rows(docs, lambda batch: batch.filter(pa.array(harmless(batch))))
