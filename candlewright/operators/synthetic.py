@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewright.functions.ordering import arrival_key
+from candlewright.operators.sizing import bounded_broadcast
 
 
 def round5(c: F.Column) -> F.Column:
@@ -35,8 +36,6 @@ def derive_quotes(ticks: DataFrame) -> DataFrame:
     its row count is checked, so the ticks of a busy symbol are never shuffled
     into one task; above the limit the join falls back to a shuffle join.
     """
-    from candlewright.operators.sizing import bounded_broadcast
-
     spreads = bounded_broadcast(first_mids(ticks).select("symbol", spread_for(F.col("first_mid")).alias("spread")))
     half = F.col("spread") / 2
     return ticks.join(spreads, "symbol", "left").select(
@@ -80,6 +79,10 @@ def random_walk_ticks(
     only running sums and minimums.  Those run within fixed-size blocks of
     each symbol's sequence and are then offset by the totals of the earlier
     blocks, so no task holds a whole symbol.
+
+    Spark can't tell how many ticks a plan makes, and could take them for the
+    small side of a join and send them all to the driver.  So the joins here
+    and in :func:`quote_ticks` say which side is the small one.
     """
     seq = F.col("seq")
     step = F.log1p(F.greatest(_normal(seed, F.col("symbol"), seq) * F.col("volatility"), F.lit(-0.999999)))
@@ -91,7 +94,8 @@ def random_walk_ticks(
     blocks = blocks.withColumn("offset", F.coalesce(F.sum("b_sum").over(earlier), F.lit(0.0))).withColumn(
         "prior_min", F.min(F.col("offset") + F.col("b_min")).over(earlier)
     )
-    walk = steps.join(blocks.select("symbol", "block", "offset", "prior_min"), ["symbol", "block"])
+    totals = bounded_broadcast(blocks.select("symbol", "block", "offset", "prior_min"))
+    walk = steps.hint("merge").join(totals, ["symbol", "block"])
     s = F.col("offset") + F.col("s_in")
     run_min = F.least(F.coalesce(F.col("prior_min"), F.lit(float("inf"))), F.col("offset") + F.col("m_in"))
     lifted = F.greatest(F.log(F.col("start_price")), F.lit(math.log(0.01)) - run_min)
@@ -125,7 +129,7 @@ def quote_ticks(walk: DataFrame, *, seed: int = 7) -> DataFrame:
     (:func:`spread_for`); on 5% of ticks it is scaled by 0.95-1.05, never
     below 0.01% of mid.  Receive time is event time plus 0-300 ms.
     """
-    firsts = walk.groupBy("symbol").agg(F.min_by("mid", "seq").alias("first_mid"))
+    firsts = bounded_broadcast(walk.groupBy("symbol").agg(F.min_by("mid", "seq").alias("first_mid")))
     ident = [F.col("symbol"), F.col("seq")]
     jitter = F.when(_uniform(seed + 20, *ident) < 0.05, F.lit(0.95) + _uniform(seed + 21, *ident) * 0.1).otherwise(1.0)
     spread = F.greatest(spread_for(F.col("first_mid")) * jitter, F.col("mid") * 0.0001)
@@ -133,7 +137,7 @@ def quote_ticks(walk: DataFrame, *, seed: int = 7) -> DataFrame:
         F.unix_micros("date_time") + (F.pmod(F.xxhash64(F.lit(seed + 22), *ident), F.lit(301)) * 1000)
     )
     number = F.unix_micros("date_time") + F.pmod(F.xxhash64(F.lit(seed + 23), *ident), F.lit(1000))
-    return walk.join(firsts, "symbol").select(
+    return walk.hint("merge").join(firsts, "symbol").select(
         "source",
         "symbol",
         round5(F.col("mid") + spread / 2).alias("ask"),

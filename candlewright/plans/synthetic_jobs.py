@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlewright.functions.ordering import arrival_key
 from candlewright.operators.synthetic import derive_quotes as quotes, quote_ticks, random_walk_ticks
 from candlewright.plans.common import ticks
+from candlewright.session import shared_dir
 
 
 def derive_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,7 +22,8 @@ def synthetic_ticks(spark: SparkSession, tables_dir: str, scale: float = 1.0, bl
     Per symbol it generates ``scale`` times as many ticks as the topic holds,
     spread evenly over the symbol's observed time range and starting at its
     first observed price.  Generation is split into blocks of ``block_size``
-    ticks so that a busy symbol spreads over many tasks.
+    ticks so that a busy symbol spreads over many tasks.  The topic is read
+    once, for one row per symbol.
     """
     t = ticks(spark, tables_dir, ["source", "symbol", "mid", "date_time", "_timestamp", "_partition", "_offset"])
     key = F.when(F.col("mid").isNotNull(), arrival_key(F.col("_timestamp"), F.col("_partition"), F.col("_offset")))
@@ -30,14 +32,18 @@ def synthetic_ticks(spark: SparkSession, tables_dir: str, scale: float = 1.0, bl
         F.min_by("mid", key).alias("first_mid"),
         F.min("date_time").alias("t0"),
         F.max("date_time").alias("t1"),
+        F.collect_set("source").alias("sources"),
     )
-    sources = sorted(r[0] for r in t.select("source").distinct().collect())
-    blocks = stats.select(
+    shared_dir(spark)
+    stats = stats.checkpoint()
+    sources = sorted(r[0] for r in stats.select(F.explode("sources")).distinct().collect())
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # given as a number, as Spark would merge such small partitions
+    blocks = stats.drop("sources").select(
         "*",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("n") / F.lit(block_size)).cast("bigint") - 1)).alias(
             "block"
         ),
-    ).repartition("symbol", "block")
+    ).repartition(tasks, "symbol", "block")
     seq = F.explode(
         F.sequence(
             F.col("block") * F.lit(block_size),

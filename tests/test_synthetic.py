@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlewright.operators.synthetic import random_walk_ticks
 from candlewright.plans import reference_sql as ref
 from candlewright.plans import synthetic_jobs as sj
+from tests.builders import messages, tick_payload
 from tests.conftest import assert_matches_sql, data_dir
 
 
@@ -60,3 +61,17 @@ def test_synthetic_ticks_shape(spark):
     assert real.count() > 0
     again = sj.synthetic_ticks(spark, d)
     assert out.exceptAll(again).count() == 0
+
+
+def test_generated_ticks_are_never_broadcast(spark, tmp_path):
+    # Ticks are made up for the test.
+    rows = [(tick_payload("S", "A", 1.0, "2026-01-20 10:00:00"), 0, 1, "2026-01-20 10:00:01"),
+            (tick_payload("T", "B", 2.0, "2026-01-20 11:00:00"), 0, 2, "2026-01-20 11:00:01")]
+    messages(spark, rows).write.parquet(str(tmp_path / "tick_messages.parquet"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "3m")
+    try:
+        out = sj.synthetic_ticks(spark, str(tmp_path), scale=150_000, block_size=10_000)
+        counts = {r["symbol"]: r["count"] for r in out.groupBy("symbol").count().collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert counts == {"A": 150_000, "B": 150_000}
