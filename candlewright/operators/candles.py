stored_vs_ticks_diff: shuffle the minute candles once for all grains

Symptom: The audit wrote six times its input to shuffles, and read nine times as much.
Evidence: Minute and hour candles are both compared and rolled up further. The comparison drops their order keys, so Spark planned two different aggregates and shuffled the ticks once for each: 73 and 75 MB of minute candles, 34 and 37 MB of hour candles.
Fix: A condition that reads the order keys keeps both uses on the same aggregate, so Spark reuses its shuffle. stored_candle_repair uses the same candles and gets the same plan; it was not measured.
Effect: at 1 GB of input CPU 712 -> 638 s, shuffle 2.29 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2711 -> 2281 s, shuffle 11.39 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 3.77 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 784 -> 608 s, shuffle 2.29 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -124,6 +124,16 @@ def rollup(finer: DataFrame, g: Grain | str) -> DataFrame:
     )
 
 
+def keep_order_keys(keyed: DataFrame) -> DataFrame:
+    """The same candles, for use both as a result without their order keys and in :func:`rollup`.
+
+    Spark drops columns that a use doesn't need before it shuffles, so two such
+    uses would shuffle and aggregate everything below them twice.  The condition
+    holds for every candle; as it reads the keys, both uses share one shuffle.
+    """
+    return keyed.where(F.col("open_key").isNull() | (F.col("open_key") <= F.col("close_key")))
+
+
 def event_order_minute_candles(ticks: DataFrame) -> DataFrame:
     """Minute candles in event order, with the newest arrival time of each.
 

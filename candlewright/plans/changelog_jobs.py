@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlewright.grains import CHANGELOG_GRAINS
 from candlewright.operators import series
-from candlewright.operators.candles import TICK_CANDLE_INPUT, candles, rollup
+from candlewright.operators.candles import TICK_CANDLE_INPUT, candles, keep_order_keys, rollup
 from candlewright.operators.changelog import rank_versions, latest_versions, version_stats
 from candlewright.operators.history import candle_history as history
 from candlewright.operators.merge import lookback, low_water_marks, newest_updates
@@ -175,9 +175,9 @@ def recomputed_changelog_grains(spark: SparkSession, tables_dir: str) -> DataFra
     Minute candles are built from one read of the ticks and kept with their
     first/last arrival keys; the coarser grains roll up from them.
     """
-    minute = candles(ticks(spark, tables_dir, TICK_CANDLE_INPUT), "1minute", keep_keys=True)
+    minute = keep_order_keys(candles(ticks(spark, tables_dir, TICK_CANDLE_INPUT), "1minute", keep_keys=True))
     ten = rollup(minute, "10minute")
-    hour = rollup(minute, "1hour")
+    hour = keep_order_keys(rollup(minute, "1hour"))
     day = rollup(hour, "1day")
     out = None
     for name, df in [("1minute", minute), ("10minute", ten), ("1hour", hour), ("1day", day)]:

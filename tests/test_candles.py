@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from candlewright.operators.candles import (
 )
 from candlewright.plans import candle_jobs
 from candlewright.plans import reference_sql as ref
+from candlewright.plans.changelog_jobs import recomputed_changelog_grains
 from candlewright.plans.common import ticks
 from candlewright.sources.topics import decode_ticks
 from tests.builders import messages, tick_payload, ts
@@ -182,3 +185,24 @@ def test_results_do_not_depend_on_partitioning(spark):
 def test_all_grains_backfill_matches_sql(spark):
     d = data_dir("sf0.001")
     assert_matches_sql(candle_jobs.candles_all_grains(spark, d), d, ref.CANDLES_ALL_GRAINS_SQL, "all_grains")
+
+
+def test_recomputed_grains_share_their_shuffles_and_keep_candles_without_a_price(spark, tmp_path):
+    # Ticks are made up for the test; series B never has a price, and one message comes twice.
+    rows = [
+        (tick_payload("S", "A", 1.0, "2026-01-20 10:00:10"), 0, 1, "2026-01-20 10:00:11"),
+        (tick_payload("S", "A", 3.0, "2026-01-20 10:01:10"), 0, 2, "2026-01-20 10:01:11"),
+        (tick_payload("S", "B", None, "2026-01-20 10:00:10"), 0, 3, "2026-01-20 10:00:12"),
+        (tick_payload("S", "B", None, "2026-01-20 11:00:10"), 0, 4, "2026-01-20 11:00:12"),
+    ]
+    messages(spark, rows + rows[:1]).write.parquet(str(tmp_path / "tick_messages.parquet"))
+    df = recomputed_changelog_grains(spark, str(tmp_path))
+    got = sorted((r["grain"], r["symbol"], r["open"] or 0, r["close"] or 0, r["volume"]) for r in df.collect())
+    assert got == [
+        ("10minute", "A", 1.0, 3.0, 2), ("10minute", "B", 0, 0, 1), ("10minute", "B", 0, 0, 1),
+        ("1day", "A", 1.0, 3.0, 2), ("1day", "B", 0, 0, 2),
+        ("1hour", "A", 1.0, 3.0, 2), ("1hour", "B", 0, 0, 1), ("1hour", "B", 0, 0, 1),
+        ("1minute", "A", 1.0, 1.0, 1), ("1minute", "A", 3.0, 3.0, 1), ("1minute", "B", 0, 0, 1), ("1minute", "B", 0, 0, 1),
+    ]
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"[-+ ] Exchange hashpartitioning", plan)) == 5  # for repeated messages, and for each grain
