@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,36 +21,67 @@ MARKET = (
 )
 
 
-def _market(valid: int) -> Callable[[pa.Table], pa.Table]:
-    """The market after every tick of one symbol and slice of time."""
+def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by symbol and slice, in tables that hold every slice they hold as a whole."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        symbol, part = batch.column("symbol"), batch.column("slice")
+        key = symbol[-1], part[-1]
+        begin = batch.num_rows - pc.sum(pc.and_(pc.equal(symbol, key[0]), pc.equal(part, key[1]))).as_py()
+        if held and (begin or key != last):
+            yield pa.Table.from_batches([*held, batch.slice(0, begin)])
+            held = []
+        elif begin:
+            yield pa.Table.from_batches([batch.slice(0, begin)])
+        held.append(batch.slice(begin))
+        last = key
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _market(valid: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The market after every tick, from ticks sorted by symbol, slice of time and event order.
+
+    Most slices hold a few ticks, so many are worked on at once.
+    """
 
     def market(ticks: pa.Table) -> pa.Table:
-        ticks = ticks.take(np.lexsort([ticks.column(c).to_numpy() for c in ("_offset", "_partition", "arrived", "time")]))
-        time, own = ticks.column("time").to_numpy(), ticks.column("own").to_numpy()
-        source = np.array(ticks.column("source").to_pylist(), object)
-        names = sorted(set(source))  # by code point; of equal prices the first source counts
-        usable = ticks.column("is_tradable").fill_null(False).to_numpy()
+        time, own, part = (ticks.column(c).to_numpy() for c in ("time", "own", "slice"))
+        symbol = ticks.column("symbol").combine_chunks().dictionary_encode().indices.to_numpy()
         at, row = np.arange(len(time)), np.flatnonzero(own)
+        begins = np.append(True, (symbol[1:] != symbol[:-1]) | (part[1:] != part[:-1]))
+        first = np.maximum.accumulate(np.where(begins, at, 0))  # of the tick's slice
+        names = pa.array(sorted(pc.unique(ticks.column("source")).to_pylist()), pa.string())  # by code point
+        source = pc.index_in(ticks.column("source"), names).to_numpy()
+        pairs, place = np.unique(first * len(names) + source, return_inverse=True)
+        number = place - np.searchsorted(pairs, first * len(names))  # of the source in its slice
+        usable = ticks.column("is_tradable").fill_null(False).to_numpy()
         sources, best, who = np.zeros(len(row), np.int64), {}, {}
         for side in ("bid", "ask"):
             best[side], who[side] = np.full(len(row), -np.inf), np.full(len(row), -1)
-        for number, name in enumerate(names):
-            newest = np.maximum.accumulate(np.where(source == name, at, -1))[row]
-            counts = (newest >= 0) & usable[newest] & (time[row] - time[newest] <= valid)
+        for n in range(number.max() + 1):  # by name; of equal prices the first source counts
+            newest = np.maximum.accumulate(np.where(number == n, at, -1))[row]
+            counts = (newest >= first[row]) & usable[newest] & (time[row] - time[newest] <= valid)
             sources += counts
             for side, sign in (("bid", 1), ("ask", -1)):
                 price = sign * ticks.column(side).to_numpy()[newest]  # null is NaN, which is never better
                 better = counts & (price > best[side])
-                best[side][better], who[side][better] = price[better], number
+                best[side][better], who[side][better] = price[better], source[newest[better]]
         price = {side: pa.array(sign * best[side], mask=who[side] < 0) for side, sign in (("bid", 1), ("ask", -1))}
-        named = {side: pa.array(names, pa.string()).take(pa.array(who[side], mask=who[side] < 0)) for side in who}
+        named = {side: names.take(pa.array(who[side], mask=who[side] < 0)) for side in who}
         crossed = pa.array(best["bid"] > -best["ask"], mask=(who["bid"] < 0) | (who["ask"] < 0))
         kept = ticks.take(row)
         columns = [kept.column(c) for c in ("_partition", "_offset", "symbol", "time")]
         columns += [pa.array(sources), price["bid"], named["bid"], price["ask"], named["ask"], crossed]
         return pa.table(columns, names=[field.split()[0] for field in MARKET.split(", ")])
 
-    return market
+    def markets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ticks in _whole_slices(batches):
+            yield from market(ticks).to_batches()
+
+    return markets
 
 
 def consolidated_quotes(ticks: DataFrame, valid_seconds: int = VALID_SECONDS, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
@@ -69,5 +101,7 @@ def consolidated_quotes(ticks: DataFrame, valid_seconds: int = VALID_SECONDS, sl
     )
     reach = F.floor((F.col("time") + valid) / length)  # the last slice in which the tick's quote can count
     rows = rows.withColumn("slice", F.explode(F.sequence("own_slice", reach))).withColumn("own", F.col("slice") == F.col("own_slice"))
-    out = rows.drop("own_slice").groupBy("symbol", "slice").applyInArrow(_market(valid), MARKET)
+    order = ["symbol", "slice", "time", *(F.asc_nulls_last(c) for c in ("arrived", "_partition", "_offset"))]
+    rows = rows.repartition("symbol", "slice").sortWithinPartitions(*order).drop("own_slice", "arrived")
+    out = rows.mapInArrow(_market(valid), MARKET)
     return out.withColumn("date_time", F.timestamp_micros("date_time"))

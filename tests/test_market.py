@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from candlewright.operators.indicators import indicators
+from candlewright.operators.market import consolidated_quotes
 from candlewright.plans import candle_jobs, report_jobs
 from candlewright.plans import reference_sql as ref
 from tests.conftest import assert_matches_sql, data_dir
@@ -62,3 +63,41 @@ def test_indicator_job(spark):
 def test_consolidated_quotes_match_sql(spark, folder):
     d = data_dir(folder)
     assert_matches_sql(report_jobs.consolidated_quotes(spark, d), d, ref.CONSOLIDATED_QUOTES_SQL, "consolidated_quotes")
+
+
+def test_consolidated_quotes_do_not_depend_on_how_rows_are_batched(spark):
+    # Ticks are made up for the test: a busy symbol, whose slices span many batches, between quiet ones with other sources.
+    rng = np.random.default_rng(2)
+    start = dt.datetime(2026, 1, 20)
+    rows = []
+    for symbol, n, seconds in (("A", 5, 4000), ("BUSY", 600, 700), ("C", 40, 3000), ("D", 1, 1)):
+        for second in rng.integers(0, seconds, n).tolist():
+            source, price = f"{symbol[0]}{rng.integers(4)}", None if rng.random() < 0.1 else float(rng.integers(100, 104))
+            tradable = [True, True, True, False, None][rng.integers(5)]
+            rows.append((source, symbol, price, price, tradable, start + dt.timedelta(seconds=second), start, 0, len(rows)))
+    ticks = spark.createDataFrame(rows, "source string, symbol string, ask double, bid double, is_tradable boolean, "
+                                        "date_time timestamp, _timestamp timestamp, _partition int, _offset long")
+
+    def plain(tick):
+        """The same for one tick, by a look at all others."""
+        order = lambda t: (t[5], t[8])
+        newest = {t[0]: t for t in sorted(rows, key=order) if t[1] == tick[1] and order(t) <= order(tick)}
+        quotes = [t for _, t in sorted(newest.items()) if t[4] and tick[5] - t[5] <= dt.timedelta(seconds=60)]
+        priced = [t for t in quotes if t[2] is not None]
+        bid, ask = max(priced, key=lambda t: t[3], default=None), min(priced, key=lambda t: t[2], default=None)
+        best = (bid[3], bid[0], ask[2], ask[0], bid[3] > ask[2]) if priced else (None,) * 5
+        return (tick[8], tick[1], len(quotes), *best)
+
+    want = [plain(t) for t in rows]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        for size in (7, 10000):
+            spark.conf.set(setting, size)
+            got = consolidated_quotes(ticks).drop("_partition", "date_time").orderBy("_offset").collect()
+            assert [tuple(r) for r in got] == want
+    finally:
+        spark.conf.set(setting, before)
+    assert consolidated_quotes(ticks.limit(0)).count() == 0
+    plan = consolidated_quotes(ticks)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroups" not in plan  # which would start the work anew for each of many small slices
